@@ -19,8 +19,8 @@ kept AS (
          CASE WHEN isnan(ENERGY_TODAY_AC) THEN NULL ELSE ENERGY_TODAY_AC END * CAST(1000 AS DOUBLE) AS op,
          CASE WHEN isnan(ENERGY_EXP_IN) THEN NULL ELSE ENERGY_EXP_IN END * CAST(1000 AS DOUBLE) AS imp,
          CASE WHEN isnan(ENERGY_EXP_OUT) THEN NULL ELSE ENERGY_EXP_OUT END * CAST(1000 AS DOUBLE) AS exp
-  FROM inverter_samples
-  WHERE starts_with(Topic, '{prefix}')
+  FROM {source}
+  WHERE starts_with(Topic, '{prefix}') {where}
     AND hour(timezone('Asia/Kolkata', createdAt)) >= 5
     AND hour(timezone('Asia/Kolkata', createdAt)) < 19
 ),
@@ -84,10 +84,19 @@ daily AS (
 """
 
 
-def daily_sql(select: str, prefix: str = "QXOG", capacity: float = 3.3) -> str:
+def daily_sql(
+    select: str,
+    prefix: str = "QXOG",
+    capacity: float = 3.3,
+    pre: str = "",
+    source: str = "inverter_samples",
+    where: str = "",
+) -> str:
     """A query over the daily-energy CTEs (kept, ctx, clean, iv, capped,
-    rollup, balance, daily) ending in ``select``."""
-    return "WITH " + _KEPT.format(prefix=prefix, capacity=repr(float(capacity))) + select
+    rollup, balance, daily) ending in ``select``.  ``pre`` adds CTEs before
+    them (ending in a comma); ``source`` and ``where`` choose the samples."""
+    body = _KEPT.format(prefix=prefix, capacity=repr(float(capacity)), source=source, where=where)
+    return "WITH " + pre + body + select
 
 
 DAILY_ENERGY_SQL = daily_sql("SELECT * FROM daily")

@@ -187,3 +187,60 @@ TOTALS_RECONCILIATION_SQL = daily_sql(
     " e - PV_to_load_kWh AS d_PV_to_load_kWh, f - Total_Load_kWh AS d_Total_Load_kWh"
     " FROM s JOIN daily ON s.Topic = daily.Topic AND s.Date = daily.Date"
 )
+
+
+_MERGED_COLUMNS = (
+    "Topic, Date, PV_kWh, OP_kWh, Grid_to_load_kWh, PV_to_grid_kWh, PV_to_load_kWh, Total_Load_kWh,"
+    " solar_flag, insert_datetime, type, key, id, note"
+)
+
+
+def _merge_select(new_rows: str) -> str:
+    """CTEs new/old/u over ``new_rows`` (a daily CTE) and the merged rows."""
+    return (
+        _NEW.replace("FROM daily)", f"FROM {new_rows})")
+        + ", u AS (SELECT *, 0 AS origin FROM old UNION ALL BY NAME SELECT *, 1 AS origin FROM new)"
+        + ", merged AS (SELECT "
+        + ", ".join(_FIRST.format(c=c) for c in ("id", "Topic", "Date"))
+        + ", "
+        + ", ".join(
+            f"coalesce(sum({c}), 0) AS {c}"
+            for c in ("PV_kWh", "OP_kWh", "Grid_to_load_kWh", "PV_to_grid_kWh", "PV_to_load_kWh", "Total_Load_kWh")
+        )
+        + ", "
+        + ", ".join(_FIRST.format(c=c) for c in ("solar_flag", "insert_datetime", "type"))
+        + ", key, "
+        + _FIRST.format(c="note")
+        + " FROM u GROUP BY key)"
+    )
+
+
+def _batch_pre(lower: str, upper: str) -> str:
+    return (
+        f"c AS ({lower}), batch AS (SELECT s.* FROM inverter_samples s, c WHERE starts_with(Topic, 'QXOG')"
+        f" AND createdAt >= c.resume_at AND createdAt <= {upper}), "
+    )
+
+
+_UPPER = "TIMESTAMPTZ '2026-03-10 18:29:59+00'"
+_COLD = "SELECT TIMESTAMPTZ '2026-03-09 18:29:59+00' AS resume_at"
+_WINDOW_LO = "SELECT TIMESTAMPTZ '2026-03-08 18:30:00+00' AS resume_at"
+
+
+def _run_sql(lower: str, select: str) -> str:
+    return daily_sql(
+        _merge_select("daily") + select,
+        pre=_batch_pre(lower, _UPPER),
+        source="batch",
+        where="AND (SELECT count(*) FROM batch) <> 1",
+    )
+
+
+INCREMENTAL_ENERGY_RUN_SQL = _run_sql(_RESUME, f" SELECT {_MERGED_COLUMNS} FROM merged")
+COLD_START_RUN_SQL = _run_sql(_COLD, f" SELECT {_MERGED_COLUMNS} FROM merged")
+FIXED_WINDOW_RUN_SQL = _run_sql(_WINDOW_LO, f" SELECT {_MERGED_COLUMNS} FROM merged")
+RERUN_AFTER_STOP_SQL = _run_sql(
+    _RESUME,
+    f" SELECT {_MERGED_COLUMNS} FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM merged)"
+    f" UNION ALL SELECT {_MERGED_COLUMNS} FROM merged",
+)
