@@ -244,3 +244,41 @@ RERUN_AFTER_STOP_SQL = _run_sql(
     f" SELECT {_MERGED_COLUMNS} FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM merged)"
     f" UNION ALL SELECT {_MERGED_COLUMNS} FROM merged",
 )
+
+
+LOCAL_TIME_COLUMNS_SQL = (
+    "SELECT timezone('Asia/Kolkata', date_trunc('second', starttime)) AS starttime_local,"
+    " CAST(NULL AS TIMESTAMP) AS endtime_local, insert_datetime FROM run_log"
+)
+
+LOCALIZE_LOG_TIMES_SQL = (
+    "SELECT strftime(timezone('UTC', insert_datetime), '%Y-%m-%d %H:%M:%S')"
+    " || CASE WHEN run_time > 1 THEN '+02:00' ELSE '' END AS t,"
+    " date_trunc('second', insert_datetime) - CASE WHEN run_time > 1 THEN INTERVAL 2 HOUR"
+    " ELSE INTERVAL 330 MINUTE END AS at FROM run_log"
+)
+
+APPEND_RUN_LOG_SQL = (
+    "SELECT starttime - INTERVAL 330 MINUTE AS starttime, endtime - INTERVAL 330 MINUTE AS endtime,"
+    " shape, type, status, error, run_time, insert_datetime - INTERVAL 330 MINUTE AS insert_datetime FROM run_log"
+)
+
+APPEND_SAMPLES_SQL = (
+    "SELECT seq, Topic, createdAt, PAC, CT_POWER, PV1_POWER, ENERGY_EXP_OUT, ENERGY_EXP_IN, ENERGY_TODAY_AC,"
+    " ingestedAt, status_text FROM inverter_samples WHERE starts_with(Topic, 'QXOG')"
+)
+
+UPSERT_TOTALS_BY_KEY_SQL = (
+    "WITH base AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY id) AS rn"
+    " FROM energy_totals WHERE Date = DATE '2026-03-06' AND key IS NOT NULL) WHERE rn = 1),"
+    " d AS (SELECT id, Topic, Date, PV_kWh * 2 AS PV_kWh, OP_kWh * 2 AS OP_kWh,"
+    " Grid_to_load_kWh * 2 AS Grid_to_load_kWh, PV_to_grid_kWh * 2 AS PV_to_grid_kWh,"
+    " PV_to_load_kWh * 2 AS PV_to_load_kWh, Total_Load_kWh * 2 AS Total_Load_kWh, solar_flag,"
+    " insert_datetime, type, key, 'upserted' AS note FROM base),"
+    " m AS (SELECT id, Topic, DATE '2026-03-07' AS Date, PV_kWh, OP_kWh, Grid_to_load_kWh, PV_to_grid_kWh,"
+    " PV_to_load_kWh, Total_Load_kWh, solar_flag, insert_datetime, type,"
+    " Topic || '_2026-03-07_' || solar_flag || '_qx' AS key, note FROM d),"
+    " n AS (SELECT * FROM d UNION ALL SELECT * FROM m)"
+    " SELECT * FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM n)"
+    " UNION ALL SELECT * FROM n"
+)
