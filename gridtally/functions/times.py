@@ -2,8 +2,9 @@
 
 Instants are kept as ``TimestampType``; local wall-clock values are derived
 as separate ``TimestampNTZType`` columns.  Every conversion goes through epoch
-microseconds and ``convert_timezone`` on wall-clock values, so results are the
-same whatever ``spark.sql.session.timeZone`` is.
+microseconds and the zone shifts of ``from_utc_timestamp`` /
+``to_utc_timestamp`` applied to instants, so results are the same whatever
+``spark.sql.session.timeZone`` is.
 """
 
 from __future__ import annotations
@@ -62,15 +63,26 @@ def utc_wall_clock(ts: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
 
 
+def local_wall_micros(ts: str | Column, tz: str = BUSINESS_TZ) -> Column:
+    """Wall-clock time of an instant in ``tz``, as microseconds since
+    1970-01-01 00:00 of that wall clock.
+
+    ``from_utc_timestamp`` on an instant shifts it by the zone's offset at
+    that instant (zone rules are cached, so this is cheap), and
+    ``unix_micros`` reads the result back without the session zone.
+    """
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
+
+
 def local_wall_clock(ts: str | Column, tz: str = BUSINESS_TZ) -> Column:
     """Wall-clock time of an instant in ``tz``, with no zone attached."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
+    return F.timestamp_add("MICROSECOND", local_wall_micros(ts, tz), _epoch_ntz())
 
 
 def instant_from_wall_clock(ntz: str | Column, tz: str = BUSINESS_TZ) -> Column:
     """The instant at which the clocks of ``tz`` show ``ntz``."""
-    utc_ntz = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ntz))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_ntz))
+    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ntz)))
+    return F.to_utc_timestamp(as_utc, tz)
 
 
 def _epoch_ntz() -> Column:
@@ -85,8 +97,14 @@ def local_date_hour(
     hour_col: str = "hour",
 ) -> DataFrame:
     """Adds the local calendar date and hour (0-23) of ``ts`` in ``tz``."""
-    wall = local_wall_clock(ts, tz)
-    return df.withColumns({date_col: F.to_date(wall), hour_col: F.hour(wall)})
+    micros = local_wall_micros(ts, tz)
+    day = F.lit(86_400_000_000)
+    return df.withColumns(
+        {
+            date_col: F.date_from_unix_date(F.floor(micros / day).cast("int")),
+            hour_col: F.floor(F.pmod(micros, day) / F.lit(3_600_000_000)).cast("int"),
+        }
+    )
 
 
 def _present(df: DataFrame, cols: Iterable[str]) -> list[str]:
@@ -126,7 +144,7 @@ def to_local_time(
                 naive = F.col(name).try_cast(TimestampNTZType())
             else:
                 naive = F.col(name).cast(TimestampNTZType())
-            out[name + suffix] = F.convert_timezone(F.lit("UTC"), F.lit(tz), naive)
+            out[name + suffix] = local_wall_clock(instant_from_wall_clock(naive, "UTC"), tz)
     return df.withColumns(out) if out else df
 
 

@@ -34,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.times import local_wall_clock
+from gridtally.functions.times import local_wall_micros
 from gridtally.settings import EnergyParams
 
 SEGMENT = ("Topic", "Date", "_slice")
@@ -83,11 +83,16 @@ def last_rows(df: DataFrame, n: int = 100) -> DataFrame:
     """The last ``n`` rows in ascending (Topic, createdAt, seq) order.
 
     These come from the alphabetically last devices, not the newest samples.
-    ``orderBy(...).limit(n)`` plans as a per-partition top-n (no full sort);
-    ``gap_s`` is computed from the ``n + 1`` last rows, which hold every
-    predecessor the ``n`` rows can have.
+    ``orderBy(...).limit(n + 1)`` plans as a per-partition top-n (no full
+    sort); ``gap_s`` is computed from those ``n + 1`` rows, which hold every
+    predecessor the last ``n`` rows can have.
     """
-    top = df.orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq")).limit(n + 1)
+    cols = ["seq", "Topic", "createdAt"] + [c for c in df.columns if c not in ("seq", "Topic", "createdAt")]
+    ordered = df.select(*cols).orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq"))
+    # At most n + 1 rows come back: they are brought in once as a local
+    # relation so that the top-n scan is not repeated below.
+    top = df.sparkSession.createDataFrame(ordered.limit(n + 1).collect(), schema=ordered.schema)
+    total = min(top.count(), n + 1)
     w = Window.partitionBy("Topic").orderBy(*ORDER)
     us = F.unix_micros("createdAt")
     g = top.withColumns(
@@ -96,9 +101,32 @@ def last_rows(df: DataFrame, n: int = 100) -> DataFrame:
             "_rn": F.row_number().over(w),
         }
     )
-    stats = top.agg(F.count(F.lit(1)).alias("_total"), F.min("Topic").alias("_first_topic"))
-    earliest = (F.col("_total") > n) & (F.col("Topic") == F.col("_first_topic")) & (F.col("_rn") == 1)
-    return g.crossJoin(stats).where(~earliest).drop("_rn", "_total", "_first_topic")
+    if total <= n:
+        return g.drop("_rn")
+    first_topic = top.agg(F.min("Topic")).first()[0]
+    earliest = (F.col("Topic") == F.lit(first_topic)) & (F.col("_rn") == 1)
+    return g.where(~earliest).drop("_rn")
+
+
+def last_gaps(df: DataFrame, n: int = 100) -> list[float]:
+    """``gap_s`` of the last ``n`` rows in (Topic, createdAt, seq) order.
+
+    Same rows and gaps as :func:`last_rows`, computed from the ``n + 1``
+    collected rows without further Spark jobs.
+    """
+    ordered = df.select("Topic", F.unix_micros("createdAt").alias("us"), "seq").orderBy(
+        F.desc("Topic"), F.desc("us"), F.desc("seq")
+    )
+    rows = ordered.limit(n + 1).collect()
+    gaps = []
+    for i in range(min(n, len(rows))):
+        topic, us, _ = rows[i]
+        nxt = rows[i + 1] if i + 1 < len(rows) else None
+        if nxt is not None and nxt[0] == topic:
+            gaps.append((us - nxt[1]) / 1e6)
+        else:
+            gaps.append(0.0)
+    return gaps
 
 
 def split_plan(kept: DataFrame, params: EnergyParams) -> tuple[DataFrame | None, bool]:
@@ -135,8 +163,8 @@ def with_slices(kept: DataFrame, params: EnergyParams, plan: tuple[DataFrame | N
     if table is None:
         return kept.withColumn("_slice", F.lit(0)), False
     joined = kept.join(F.broadcast(table) if bcast else table, ["Topic", "Date"], "left")
-    wall = local_wall_clock("createdAt", params.tz)
-    day_micros = F.timestamp_diff("MICROSECOND", F.col("Date").cast("timestamp_ntz"), wall)
+    wall = local_wall_micros("createdAt", params.tz)
+    day_micros = F.pmod(wall, F.lit(_DAY_MICROS))
     piece = F.floor(day_micros * F.col("_slices") / F.lit(_DAY_MICROS)).cast("int")
     return (
         joined.withColumn("_slice", F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(piece)).drop("_slices"),
@@ -163,32 +191,43 @@ def series_context(
     rows = rows.withColumn("_us", F.unix_micros("createdAt"))
     w = Window.partitionBy(*SEGMENT).orderBy(*ORDER)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lags = {
-        "_rn": F.row_number().over(w),
-        "_cnt": F.count(F.lit(1)).over(whole),
-        "_l1_us": F.lag("_us", 1).over(w),
-    }
+    lags = {"_rn": F.row_number().over(w), "_l1_us": F.lag("_us", 1).over(w)}
+    if split:
+        lags["_cnt"] = F.count(F.lit(1)).over(whole)
     for v in values:
         lags[f"_l1_{v}"] = F.lag(v, 1).over(w)
         lags[f"_l2_{v}"] = F.lag(v, 2).over(w)
     rows = rows.withColumns(lags)
 
-    tail = F.struct(F.col("_us").alias("us"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
-    seg = (
-        rows.where(F.col("_rn") >= F.col("_cnt") - 1)
-        .groupBy(*SEGMENT)
-        .agg(
-            F.max("_cnt").alias("_cnt"),
-            F.max_by(tail, F.col("_rn")).alias("_last"),
-            F.min_by(tail, F.col("_rn")).alias("_second"),
-        )
-    )
     w_dev = Window.partitionBy("Topic").orderBy("Date", "_slice")
-    bounds: dict[str, Column] = {"_b_prev_us_dev": F.lag("_last.us").over(w_dev)}
-    if split:
+    if not split:
+        # One segment per device-day: the only boundary value needed is the
+        # day's last sample time, a plain max that is reduced before its
+        # shuffle.  The small per-day table is then windowed per device.
+        seg = (
+            kept.where(F.col("Topic").isNotNull())
+            .groupBy("Topic", "Date")
+            .agg(F.max(F.unix_micros("createdAt")).alias("_last_us"))
+            .withColumn("_slice", F.lit(0))
+        )
+        bounds: dict[str, Column] = {"_b_prev_us_dev": F.lag("_last_us").over(w_dev)}
+    else:
+        tail = F.struct(F.col("_us").alias("us"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+        seg = (
+            rows.where(F.col("_rn") >= F.col("_cnt") - 1)
+            .groupBy(*SEGMENT)
+            .agg(
+                F.max("_cnt").alias("_cnt"),
+                F.max_by(tail, F.col("_rn")).alias("_last"),
+                F.min_by(tail, F.col("_rn")).alias("_second"),
+            )
+        )
         w_day = Window.partitionBy("Topic", "Date").orderBy("_slice")
         prev_cnt = F.lag("_cnt").over(w_day)
-        bounds["_b_prev_us_day"] = F.lag("_last.us").over(w_day)
+        bounds = {
+            "_b_prev_us_dev": F.lag("_last.us").over(w_dev),
+            "_b_prev_us_day": F.lag("_last.us").over(w_day),
+        }
         for i, v in enumerate(values):
             bounds[f"_b_p1_{v}"] = F.lag(f"_last.v{i}").over(w_day)
             bounds[f"_b_p2_{v}"] = F.when(prev_cnt >= 2, F.lag(f"_second.v{i}").over(w_day)).otherwise(
@@ -211,7 +250,7 @@ def series_context(
         out[f"_p2_{v}"] = F.when(first, b2).when(second, b1).otherwise(F.col(f"_l2_{v}"))
     rows = rows.withColumns(out)
     helpers = [c for c in rows.columns if c.startswith("_l1_") or c.startswith("_l2_") or c.startswith("_b_")]
-    return rows.drop("_rn", "_cnt", *helpers)
+    return rows.drop("_rn", *([c for c in ("_cnt",) if c in rows.columns]), *helpers)
 
 
 def sample_gaps(ctx: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from gridtally.operators.series import (
     cap_gaps,
     clean_counter,
     elapsed_in_day,
+    last_gaps,
     last_rows,
     sample_gaps,
     series_context,
@@ -105,8 +106,13 @@ def batch_interval(kept: DataFrame, ctx: DataFrame | None, params: EnergyParams
     The median of the last rows' gaps is computed first; the median of all
     gaps runs only when that is null or not positive.
     """
-    row = last_rows(kept, params.interval_sample).agg(F.median("gap_s").alias("m")).first()
-    m = None if row is None else row["m"]
+    gaps = sorted(last_gaps(kept, params.interval_sample))
+    m = None
+    if gaps:
+        mid = len(gaps) // 2
+        lo, hi = gaps[(len(gaps) - 1) // 2], gaps[mid]
+        # the interpolation an exact Spark or DuckDB median uses
+        m = lo + (hi - lo) * 0.5
     if m is not None and m > 0:
         return float(m)
     if ctx is None:
