@@ -282,3 +282,11 @@ UPSERT_TOTALS_BY_KEY_SQL = (
     " SELECT * FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM n)"
     " UNION ALL SELECT * FROM n"
 )
+
+
+STREAM_SAMPLES_PER_DEVICE_DAY_SQL = (
+    "SELECT Topic, CAST(timezone('Asia/Kolkata', createdAt) AS DATE) AS Date, count(*) AS samples,"
+    " min(createdAt) AS first_at, max(createdAt) AS last_at FROM inverter_samples"
+    " WHERE starts_with(Topic, 'QXOG') GROUP BY 1, 2"
+)
+STREAM_RESTART_COUNTS_SQL = STREAM_SAMPLES_PER_DEVICE_DAY_SQL
