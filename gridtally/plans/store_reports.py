@@ -200,21 +200,22 @@ def checkpoint_lag_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_samples_missed_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples that arrived after a run had moved past their sample time."""
+    """Samples that arrived after a run had moved past their sample time.
+
+    The checkpoint ``c`` and the time ``t`` it was first written are read
+    first (two one-row aggregates), so that both bounds reach the sample
+    scan as pushed filters.
+    """
     log = fleet.run_log(spark, folder)
-    c = resume_point_report(spark, folder)
-    t = (
-        successful_runs(log)
-        .join(F.broadcast(c), F.col("endtime") == F.col("resume_at"))
-        .agg(F.min("insert_datetime").alias("_t"))
-    )
-    bounds = c.crossJoin(t)
+    c = _resume_at(spark, folder)
+    t = successful_runs(log).where(F.col("endtime") == F.lit(c)).agg(F.min("insert_datetime")).first()[0]
     s = filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX).select("Topic", "createdAt", "ingestedAt")
-    missed = s.crossJoin(F.broadcast(bounds)).where(
-        (F.col("createdAt") < F.col("resume_at")) & (F.col("ingestedAt") > F.col("_t"))
-    )
+    if t is None:
+        s = s.limit(0)
+    else:
+        s = s.where((F.col("createdAt") < F.lit(c)) & (F.col("ingestedAt") > F.lit(t)))
     delay = (F.unix_micros("ingestedAt") - F.unix_micros("createdAt")) / F.lit(1e6)
-    return missed.groupBy("Topic").agg(
+    return s.groupBy("Topic").agg(
         F.count(F.lit(1)).alias("missed"), F.min("createdAt").alias("first_missed"), F.max(delay).alias("max_delay_s")
     )
 
