@@ -132,7 +132,7 @@ def _append_log(spark: SparkSession, log_path: str, row: dict, tz: str) -> None:
     append_run_log(spark.createDataFrame([row], RUN_LOG_SCHEMA), log_path, tz)
 
 
-def new_daily_totals(
+def new_totals_for(
     batch: DataFrame,
     now: _dt.datetime,
     key_suffix: str,
@@ -190,12 +190,14 @@ def incremental_run(
         summary = {"rows": int(ext["rows"]), "first_at": ext["first_at"], "last_at": ext["last_at"], "upper": hi}
         if summary["rows"] <= 1:
             return RunResult("empty", None, None, lo, hi)
-        new = new_daily_totals(batch, now, key_suffix, params)
+        # the new totals are staged once: both the key lookup and the merge
+        # read them, and neither should recompute the daily energy plan
+        new_totals_for(batch, now, key_suffix, params).write.mode("overwrite").parquet(f"{stage}/new")
+        new = spark.read.parquet(f"{stage}/new")
         stored = filter_equals(read_totals_table(spark, totals_path), type=TOTALS_TYPE)
         old = lookup_by_keys(stored, new, "key")
         matched = not old.isEmpty()
-        merged = merge_additive(old, new, "key").select(*MERGED_TOTALS_COLUMNS)
-        merged.write.mode("overwrite").parquet(merged_path)
+        merge_additive(old, new, "key").select(*MERGED_TOTALS_COLUMNS).write.mode("overwrite").parquet(merged_path)
         written = spark.read.parquet(merged_path).count()
         summary.update(written=written, columns=len(MERGED_TOTALS_COLUMNS) if matched else len(NEW_TOTALS_COLUMNS))
         spark.createDataFrame([summary]).write.mode("overwrite").parquet(summary_path)
@@ -235,7 +237,7 @@ __all__ = [
     "current_resume_point",
     "incremental_run",
     "log_rows_frame",
-    "new_daily_totals",
+    "new_totals_for",
     "read_run_log",
     "read_totals_table",
 ]
