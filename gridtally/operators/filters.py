@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -90,16 +90,24 @@ def nan_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
 def drop_singleton_batch(df: DataFrame, batch_cols: Sequence[str] = ()) -> DataFrame:
     """Empties a batch holding exactly one row in total, keeping its columns.
 
-    With ``batch_cols`` each distinct value combination is a batch.  The
-    count is a windowed aggregate over the batch columns (one shuffle), or a
-    one-row global count joined back when the whole frame is one batch.
+    With ``batch_cols`` each distinct value combination (null included) is a
+    batch.  Batch sizes are counted with a partial aggregate, and the
+    one-row batches are removed with an anti join, so a large batch is never
+    gathered into one task.  Without ``batch_cols`` the whole frame is one
+    batch: at most two rows are counted and the one-row count is broadcast.
     """
     if batch_cols:
-        w = Window.partitionBy(*batch_cols)
-        return df.withColumn("_batch_rows", F.count(F.lit(1)).over(w)).where(
-            F.col("_batch_rows") != 1
-        ).drop("_batch_rows")
-    # At most two rows are needed to tell one row from more.
+        singles = (
+            df.groupBy(*batch_cols)
+            .agg(F.count(F.lit(1)).alias("_batch_rows"))
+            .where(F.col("_batch_rows") == 1)
+            .select(*[F.col(c).alias(f"_single_{c}") for c in batch_cols])
+        )
+        cond = None
+        for c in batch_cols:
+            eq = df[c].eqNullSafe(singles[f"_single_{c}"])
+            cond = eq if cond is None else cond & eq
+        return df.join(singles, cond, "left_anti")
     n = df.limit(2).agg(F.count(F.lit(1)).alias("_batch_rows"))
     return df.crossJoin(F.broadcast(n)).where(F.col("_batch_rows") != 1).drop("_batch_rows")
 

@@ -115,7 +115,12 @@ def _stage_folder(spark: SparkSession, work: str, prefix: str, lo: _dt.datetime)
     return f"{base}-{attempt}"
 
 
-def _log_row(summary: dict, status: str, error: str | None, run_time: float, now: _dt.datetime) -> dict:
+def run_log_row(summary: dict, status: str, error: str | None, run_time: float, now: _dt.datetime) -> dict:
+    """The audit row of one run.
+
+    ``summary`` holds the batch extent (``first_at``, ``last_at``) and the
+    shape of the rows written (``written`` rows of ``columns`` columns).
+    """
     return {
         "starttime": summary["first_at"],
         "endtime": summary["last_at"],
@@ -210,12 +215,12 @@ def incremental_run(
                 hooks["before_upsert"]()
             upsert_by_key(merged.select(*[f.name for f in TOTALS_SCHEMA.fields]), totals_path, TOTALS_SCHEMA, f"{stage}/upsert")
         except Exception as exc:
-            row = _log_row(summary, STATUS_FAILURE, f"{type(exc).__name__}: {exc}", elapsed(), now)
+            row = run_log_row(summary, STATUS_FAILURE, f"{type(exc).__name__}: {exc}", elapsed(), now)
             _append_log(spark, log_path, row, params.tz)
             raise
         if "after_upsert" in hooks:
             hooks["after_upsert"]()
-    row = _log_row(summary, STATUS_SUCCESS, None, elapsed(), now)
+    row = run_log_row(summary, STATUS_SUCCESS, None, elapsed(), now)
     _append_log(spark, log_path, row, params.tz)
     spark.range(0).write.mode("overwrite").parquet(f"{stage}/committed")
     return RunResult(STATUS_SUCCESS, merged, row, lo, hi)
@@ -240,4 +245,5 @@ __all__ = [
     "new_totals_for",
     "read_run_log",
     "read_totals_table",
+    "run_log_row",
 ]
