@@ -103,3 +103,63 @@ def merge_additive(
         else:
             aggs.append(F.min_by(F.col(name), F.when(F.col(name).isNotNull(), rank)).alias(name))
     return both.groupBy(key).agg(*aggs)
+
+
+def exact_median(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    out: str = "median",
+    band: float = 0.002,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values,
+    interpolated as Spark's ``median``), without gathering a group's values
+    into one task.
+
+    1. A mergeable quantile sketch (partial aggregation) brackets the median
+       between the ``0.5 - band`` and ``0.5 + band`` quantiles.
+    2. Exact counts below and inside the bracket (partial aggregation).
+    3. Only the values inside the bracket, as distinct values with counts,
+       are ordered per group to find the two middle ranks.
+    A group whose bracket misses the middle ranks (the sketch's error is far
+    below ``band``) is computed with Spark's exact ``median`` instead.
+    Nulls are ignored; a group with no values has a null median.
+    """
+    keyed = list(groups)
+    if not keyed:
+        df = df.withColumn("_all", F.lit(0))
+        keyed = ["_all"]
+    base = df.select(*keyed, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sketch = base.groupBy(*keyed).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_b"),
+    )
+    bounds = sketch.select(*keyed, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = base.join(bounds, keyed)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    counts = tagged.groupBy(*keyed).agg(
+        F.first("_n").alias("_n"),
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(inside).alias("_in"),
+    )
+    lower = F.floor((F.col("_n") - 1) / 2).cast("long")
+    upper = F.floor(F.col("_n") / 2).cast("long")
+    counts = counts.withColumns({"_k1": lower - F.col("_below"), "_k2": upper - F.col("_below")})
+    ok = (F.col("_k1") >= 0) & (F.col("_k2") < F.col("_in"))
+    from pyspark.sql import Window
+
+    cand = tagged.where(inside).groupBy(*keyed, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keyed).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cand = cand.withColumn("_cum", F.sum("_c").over(w)).join(counts.where(ok), keyed)
+    picked = cand.groupBy(*keyed).agg(
+        F.min(F.when(F.col("_cum") > F.col("_k1"), F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_cum") > F.col("_k2"), F.col("_v"))).alias("_z"),
+    )
+    found = picked.select(*keyed, (F.lit(0.5) * F.col("_a") + F.lit(0.5) * F.col("_z")).alias(out))
+    missed = counts.where(~ok).select(*keyed)
+    rest = base.join(missed, keyed, "left_semi").groupBy(*keyed).agg(F.median("_v").alias(out))
+    result = found.unionByName(rest)
+    if not groups:
+        return result.drop("_all")
+    return result

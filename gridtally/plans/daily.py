@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.energy import energy_balance, kwh_to_wh, wh_to_kwh
-from gridtally.operators.aggregates import counter_total_clamp, counter_total_drop, integrate_power
+from gridtally.operators.aggregates import counter_total_clamp, counter_total_drop, exact_median, integrate_power
 from gridtally.operators.filters import filter_local_hours, filter_prefix, nan_to_null, select_fields
 from gridtally.operators.series import (
     cap_gaps,
@@ -88,14 +88,17 @@ def interval_frame(kept: DataFrame, all_gaps: DataFrame | None, params: EnergyPa
     """One row: ``interval_s``, the batch-wide sampling interval.
 
     The fallback median of all gaps only sees rows when the median of the
-    last rows is null or not positive, so it normally reads nothing.
+    last rows is null or not positive, so it normally reads nothing; it is
+    the bracketed exact median of ``operators.aggregates``.
     """
     last = last_rows(kept, params.interval_sample).agg(F.median("gap_s").alias("_m"))
     if all_gaps is None:
         return last.select(F.col("_m").alias("interval_s"))
     needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0))
-    fallback = all_gaps.select("gap_s").crossJoin(F.broadcast(needed.select())).agg(F.median("gap_s").alias("_f"))
-    return last.crossJoin(fallback).select(
+    gated = all_gaps.select("gap_s").crossJoin(F.broadcast(needed.select()))
+    fallback = exact_median(gated, [], "gap_s", "_f")
+    fallback = F.broadcast(last.select().crossJoin(fallback).select("_f").limit(1))
+    return last.join(fallback, how="left").select(
         F.when(F.col("_m").isNull() | (F.col("_m") <= 0), F.col("_f")).otherwise(F.col("_m")).alias("interval_s")
     )
 
@@ -117,7 +120,7 @@ def batch_interval(kept: DataFrame, ctx: DataFrame | None, params: EnergyParams
         return float(m)
     if ctx is None:
         return None if m is None else float(m)
-    row = ctx.agg(F.median("gap_s").alias("m")).first()
+    row = exact_median(ctx, [], "gap_s", "m").first()
     return None if row is None or row["m"] is None else float(row["m"])
 
 

@@ -195,7 +195,8 @@ def last_samples_report(spark: SparkSession, folder: str) -> DataFrame:
 def logging_interval_report(spark: SparkSession, folder: str) -> DataFrame:
     """The batch-wide sampling interval, with the all-gaps fallback."""
     kept, ctx = _context(spark, folder, counters=False)
-    return interval_frame(kept, ctx, PARAMS)
+    interval = batch_interval(kept, ctx, PARAMS)
+    return spark.createDataFrame([(interval,)], "interval_s double")
 
 
 def approx_logging_interval_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,10 +219,12 @@ def device_intervals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's own median gap next to the batch-wide interval."""
     kept, ctx = _context(spark, folder, counters=False)
     interval = batch_interval(kept, ctx, PARAMS)
-    return ctx.groupBy("Topic").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.median(F.when(F.col("prev_at").isNotNull(), F.col("gap_s"))).alias("median_gap_s"),
-        F.lit(interval).cast("double").alias("batch_interval_s"),
+    from gridtally.operators.aggregates import exact_median
+
+    samples = ctx.groupBy("Topic").agg(F.count(F.lit(1)).alias("samples"))
+    medians = exact_median(ctx.where(F.col("prev_at").isNotNull()), ["Topic"], "gap_s", "median_gap_s")
+    return samples.join(medians, "Topic", "left").select(
+        "Topic", "samples", "median_gap_s", F.lit(interval).cast("double").alias("batch_interval_s")
     )
 
 

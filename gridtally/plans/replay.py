@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import record_key, tag_rows
 from gridtally.functions.times import day_bounds, utc
-from gridtally.operators.aggregates import lookup_by_keys, merge_additive, successful_runs
+from gridtally.operators.aggregates import exact_median, lookup_by_keys, merge_additive, successful_runs
 from gridtally.operators.filters import filter_equals, filter_prefix, select_fields
 from gridtally.operators.series import split_plan
 from gridtally.plans.daily import energy_context, finish_daily, kept_samples
@@ -283,9 +283,7 @@ def batch_intervals(kept: DataFrame, ctx: DataFrame, params: EnergyParams) -> Da
     )
     last = gaps.groupBy("k").agg(F.median("gap_s").alias("_m"))
     needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0)).select("k")
-    fallback = ctx.select("k", "gap_s").join(F.broadcast(needed), "k", "left_semi").groupBy("k").agg(
-        F.median("gap_s").alias("_f")
-    )
+    fallback = exact_median(ctx.select("k", "gap_s").join(F.broadcast(needed), "k", "left_semi"), ["k"], "gap_s", "_f")
     return last.join(fallback, "k", "left").select(
         "k", F.when(F.col("_m").isNull() | (F.col("_m") <= 0), F.col("_f")).otherwise(F.col("_m")).alias("interval_s")
     )
