@@ -54,10 +54,11 @@ def order_series(df: DataFrame) -> DataFrame:
 def series_positions(df: DataFrame) -> DataFrame:
     """Numbers rows 1, 2, ... in ascending (Topic, createdAt, seq) order.
 
-    A range-partitioned sort puts ordered key ranges in consecutive tasks;
-    per-partition counts (one row per partition) give each partition its
-    starting offset, and a within-partition ``monotonically_increasing_id``
-    difference gives the row's place.  No window without a partition key.
+    A range-partitioned sort puts ordered key ranges in consecutive tasks
+    (the range bounds are sampled, so one large device is spread over
+    several tasks); per-partition counts give each partition its starting
+    offset, and a within-partition ``monotonically_increasing_id`` offset
+    gives the row's place.  No window without a partition key.
     """
     ordered = df.repartitionByRange("Topic", "createdAt", "seq").sortWithinPartitions(
         "Topic", "createdAt", "seq"
@@ -68,12 +69,16 @@ def series_positions(df: DataFrame) -> DataFrame:
     # monotonically_increasing_id puts the partition id in the upper 31 bits,
     # so the offset of a row inside its partition is _mid - (_part << 33).
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: safe to order without a partition key
-    offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # one count per partition (bounded by the partition count) comes back to
+    # the driver and is turned into starting offsets
+    counts = sorted(tuple(r) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for part, n in counts:
+        starts.append((part, total))
+        total += n
+    offsets = df.sparkSession.createDataFrame(starts, "_part int, _start long")
     return (
-        tagged.join(F.broadcast(offsets.select("_part", "_start")), "_part")
+        tagged.join(F.broadcast(offsets), "_part")
         .withColumn("pos", F.col("_start") + F.col("_local") + F.lit(1))
         .drop("_part", "_mid", "_local", "_start")
     )
