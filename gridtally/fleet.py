@@ -17,6 +17,7 @@ from gridtally.sources.tables import RUN_LOG, SAMPLES, TOTALS, scan_table, table
 
 ONGRID_PREFIX = "QXOG"
 HYBRID_PREFIX = "QXHY"
+METER_PREFIX = "QXMT"
 KEY_SUFFIX = "qx"
 
 # Run date and write time of the reports that stand for one scheduled run.

@@ -161,3 +161,82 @@ def daily_energy(
     if interval is None:
         interval = batch_interval(kept, ctx, params)
     return finish_daily(daily_rollup_wh(ctx, interval, params), params)
+
+
+BATCH_SEPARATOR = "\u001f"
+
+
+def batch_intervals(kept: DataFrame, ctx: DataFrame, batch: str, params: EnergyParams = EnergyParams()) -> DataFrame:
+    """The detected interval of every batch: median gap of its last rows in
+    (device, time) order, else of all its gaps.
+
+    ``row_number() <= n + 1`` per batch is planned with a group limit before
+    the shuffle, so each task sends at most ``n + 1`` rows per batch.
+    """
+    from pyspark.sql import Window
+
+    n = params.interval_sample
+    w = Window.partitionBy(batch).orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq"))
+    top = kept.select(batch, "Topic", "createdAt", "seq").withColumn("_pos", F.row_number().over(w)).where(
+        F.col("_pos") <= n + 1
+    )
+    wt = Window.partitionBy(batch, "Topic").orderBy("createdAt", "seq")
+    us = F.unix_micros("createdAt")
+    gaps = top.withColumn("gap_s", F.coalesce((us - F.lag(us).over(wt)) / F.lit(1e6), F.lit(0.0))).where(
+        F.col("_pos") <= n
+    )
+    last = gaps.groupBy(batch).agg(F.median("gap_s").alias("_m"))
+    needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0)).select(batch)
+    fallback = exact_median(
+        ctx.select(batch, "gap_s").join(F.broadcast(needed), batch, "left_semi"), [batch], "gap_s", "_f"
+    )
+    return last.join(fallback, batch, "left").select(
+        batch,
+        F.when(F.col("_m").isNull() | (F.col("_m") <= 0), F.col("_f")).otherwise(F.col("_m")).alias("interval_s"),
+    )
+
+
+def daily_energy_batched(rows: DataFrame, batch: str, params: EnergyParams = EnergyParams()) -> DataFrame:
+    """Daily energy of many independent batches in one plan.
+
+    Each batch is computed as if it were run alone, with its own detected
+    interval.  The batch value is put in front of the device id, so every
+    per-device window of the series engine becomes per batch and device, and
+    the batch's last rows in (device, time) order stay its own.  Returns the
+    batch column (as a string) and the daily columns.
+    """
+    sep = BATCH_SEPARATOR
+    keyed = rows.withColumn("Topic", F.concat(F.col(batch).cast("string"), F.lit(sep), F.col("Topic"))).drop(batch)
+    kept = kept_samples(keyed, None, params).withColumn("_batch", F.substring_index(F.col("Topic"), sep, 1))
+    plan = split_plan(kept, params)
+    ctx = energy_context(kept, params, True, plan)
+    intervals = batch_intervals(kept, ctx, "_batch", params)
+    capped = cap_gaps(ctx.join(F.broadcast(intervals), "_batch", "left"), F.col("interval_s"), params.gap_tolerance)
+    rollup = capped.groupBy("Topic", "Date").agg(
+        integrate_power("PV1_POWER", "dt_s").alias("PV_Wh"),
+        counter_total_clamp("OP_Wh_clean").alias("OP_Wh"),
+        counter_total_drop("Grid_to_load_Wh_clean").alias("Grid_to_load_Wh"),
+        counter_total_drop("PV_to_grid_Wh_clean").alias("PV_to_grid_Wh"),
+    )
+    daily = finish_daily(rollup, params)
+    return daily.select(
+        F.substring_index(F.col("Topic"), sep, 1).alias(batch),
+        F.substring_index(F.col("Topic"), sep, -1).alias("Topic"),
+        *DAILY_COLUMNS[1:],
+    )
+
+
+def family_daily_energy(samples: DataFrame, prefixes, params: EnergyParams = EnergyParams()) -> DataFrame:
+    """Daily energy of several device families in one job.
+
+    A device belongs to the family whose prefix its id starts with
+    (case-sensitive); each family is computed as its own batch with its own
+    interval, exactly as the daily energy job run once per family.
+    """
+    fields = [c for c in TELEMETRY_FIELDS if c in samples.columns]
+    family = None
+    for p in prefixes:
+        hit = F.col("Topic").startswith(p)
+        family = F.when(hit, F.lit(p)) if family is None else family.when(hit, F.lit(p))
+    rows = select_fields(samples, fields).withColumn("family", family).where(F.col("family").isNotNull())
+    return daily_energy_batched(rows, "family", params)

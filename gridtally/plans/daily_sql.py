@@ -157,3 +157,7 @@ DEVICE_INTERVALS_SQL = daily_sql(
     " median(gap_s) FILTER (WHERE prev_at IS NOT NULL) AS median_gap_s,"
     " (SELECT interval_s FROM iv) AS batch_interval_s FROM ctx GROUP BY Topic"
 )
+
+FAMILY_DAILY_ENERGY_SQL = " UNION ALL ".join(
+    "(" + daily_sql(f"SELECT '{p}' AS family, * FROM daily", prefix=p) + ")" for p in ("QXOG", "QXHY", "QXMT")
+)

@@ -50,6 +50,15 @@ def daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     return daily_energy(fleet.samples(spark, folder), fleet.ONGRID_PREFIX, PARAMS)
 
 
+def family_daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy of the on-grid, hybrid and meter families in one job,
+    each family with its own batch interval."""
+    from gridtally.plans.daily import family_daily_energy
+
+    prefixes = (fleet.ONGRID_PREFIX, fleet.HYBRID_PREFIX, fleet.METER_PREFIX)
+    return family_daily_energy(fleet.samples(spark, folder), prefixes, PARAMS)
+
+
 def hybrid_daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily energy job for the hybrid family (its own batch interval)."""
     return daily_energy(fleet.samples(spark, folder), fleet.HYBRID_PREFIX, PARAMS)

@@ -16,9 +16,8 @@ plan instead, with the same result as running them one by one:
 3. Each sample is assigned to the first writing run at or after ``e`` if it
    is not older than that run's resume point, and to every later writing run
    whose resume point equals its time (the inclusive bound re-reads it).
-4. Daily energy is computed per batch, each with its own detected interval:
-   the batch id is put in front of the device id, so the per-device windows
-   of ``operators.series`` become per-batch-and-device windows.  The per-run
+4. Daily energy is computed per batch, each with its own detected interval
+   (``plans.daily.daily_energy_batched``).  The per-run
    results are rounded, then folded into the stored totals in run order by
    one additive merge (numbers added, first known text kept).
 
@@ -32,21 +31,17 @@ import datetime as _dt
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.energy import record_key, tag_rows
 from gridtally.functions.times import day_bounds, utc
-from gridtally.operators.aggregates import exact_median, lookup_by_keys, merge_additive, successful_runs
+from gridtally.operators.aggregates import lookup_by_keys, merge_additive, successful_runs
 from gridtally.operators.filters import filter_equals, filter_prefix, select_fields
-from gridtally.operators.series import split_plan
-from gridtally.plans.daily import energy_context, finish_daily, kept_samples
-from gridtally.operators.aggregates import counter_total_clamp, counter_total_drop, integrate_power
-from gridtally.operators.series import cap_gaps
+from gridtally.plans.daily import daily_energy_batched
 from gridtally.settings import LOG_TYPE, STATUS_SUCCESS, TOTALS_TYPE, EnergyParams
 from gridtally.sources.schemas import MERGED_TOTALS_COLUMNS, NEW_TOTALS_COLUMNS, TELEMETRY_FIELDS, TOTALS_SCHEMA
 
-_SEP = "\u001f"
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -203,26 +198,9 @@ def replay_schedule(
     batches = first.select(*fields, "k").unionByName(again.select(*fields, "k"))
 
     extents = batches.groupBy("k").agg(F.min("createdAt").alias("starttime"))
-    keyed = batches.withColumn("Topic", F.concat(F.lpad(F.col("k").cast("string"), 8, "0"), F.lit(_SEP), F.col("Topic")))
-    kept = kept_samples(keyed.drop("k"), None, params).withColumn(
-        "k", F.substring_index(F.col("Topic"), _SEP, 1).cast("long")
-    )
-    plan = split_plan(kept, params)
-    ctx = energy_context(kept, params, True, plan)
-    intervals = batch_intervals(kept, ctx, params)
-    capped = cap_gaps(ctx.join(F.broadcast(intervals), "k", "left"), F.col("interval_s"), params.gap_tolerance)
-    rollup = capped.groupBy("Topic", "Date").agg(
-        integrate_power("PV1_POWER", "dt_s").alias("PV_Wh"),
-        counter_total_clamp("OP_Wh_clean").alias("OP_Wh"),
-        counter_total_drop("Grid_to_load_Wh_clean").alias("Grid_to_load_Wh"),
-        counter_total_drop("PV_to_grid_Wh_clean").alias("PV_to_grid_Wh"),
-    )
-    daily = finish_daily(rollup, params).withColumns(
-        {
-            "batch": F.substring_index(F.col("Topic"), _SEP, 1).cast("long"),
-            "Topic": F.substring_index(F.col("Topic"), _SEP, -1),
-        }
-    )
+    daily = daily_energy_batched(
+        batches.withColumn("k", F.lpad(F.col("k").cast("string"), 12, "0")), "k", params
+    ).withColumn("batch", F.col("k").cast("long")).drop("k")
     tagged = daily.join(F.broadcast(w_df.select(F.col("k").alias("batch"), "run")), "batch")
     tagged = tag_rows(tagged, _EPOCH).withColumn("insert_datetime", F.col("run")).drop("run")
     new = record_key(tagged, key_suffix).select("batch", *NEW_TOTALS_COLUMNS)
@@ -262,28 +240,3 @@ def replay_schedule(
         )
     )
     return Replay(writes, new, merged, totals, log_rows)
-
-
-def batch_intervals(kept: DataFrame, ctx: DataFrame, params: EnergyParams) -> DataFrame:
-    """The detected interval of every batch (``k``): median gap of its last
-    rows in (device, time) order, else of all its gaps.
-
-    ``row_number() <= n + 1`` per batch is planned with a group limit before
-    the shuffle, so each task sends at most ``n + 1`` rows per batch.
-    """
-    n = params.interval_sample
-    w = Window.partitionBy("k").orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq"))
-    top = kept.select("k", "Topic", "createdAt", "seq").withColumn("_pos", F.row_number().over(w)).where(
-        F.col("_pos") <= n + 1
-    )
-    wt = Window.partitionBy("k", "Topic").orderBy("createdAt", "seq")
-    us = F.unix_micros("createdAt")
-    gaps = top.withColumn("gap_s", F.coalesce((us - F.lag(us).over(wt)) / F.lit(1e6), F.lit(0.0))).where(
-        F.col("_pos") <= n
-    )
-    last = gaps.groupBy("k").agg(F.median("gap_s").alias("_m"))
-    needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0)).select("k")
-    fallback = exact_median(ctx.select("k", "gap_s").join(F.broadcast(needed), "k", "left_semi"), ["k"], "gap_s", "_f")
-    return last.join(fallback, "k", "left").select(
-        "k", F.when(F.col("_m").isNull() | (F.col("_m") <= 0), F.col("_f")).otherwise(F.col("_m")).alias("interval_s")
-    )

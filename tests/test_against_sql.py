@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, duck
 CASES = [
     (er.daily_energy_report, D.DAILY_ENERGY_SQL),
     (er.hybrid_daily_energy_report, D.HYBRID_DAILY_ENERGY_SQL),
+    (er.family_daily_energy_report, D.FAMILY_DAILY_ENERGY_SQL),
     (er.daily_energy_5kw_report, D.DAILY_ENERGY_CAPACITY_5KW_SQL),
     (er.daily_rollup_wh_report, D.DAILY_ROLLUP_WH_SQL),
     (er.pv_energy_report, D.PV_ENERGY_PER_DAY_SQL),
