@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gridtally.streaming.counts import read_device_day_counts, start_device_day_counts
-from tests.helpers import local, samples_frame
+from tests.helpers import local, samples_frame, spark_pandas
 
 DAY = dt.date(2025, 10, 6)
 
@@ -32,3 +32,52 @@ def test_counts_survive_restart(spark, scratch):
         for r in both.groupBy("Topic").agg(F.count("*").alias("n"), F.min("createdAt").alias("a"), F.max("createdAt").alias("b")).collect()
     }
     assert got == want
+
+
+def test_stream_totals_equal_runs_per_micro_batch(spark, scratch):
+    from gridtally.plans.incremental import create_totals_table, incremental_run, read_run_log, read_totals_table
+    from gridtally.sources.schemas import MERGED_TOTALS_COLUMNS, RUN_LOG_SCHEMA, TOTALS_SCHEMA
+    from gridtally.streaming.totals import start_stream_totals
+    from tests.helpers import normalized_rows
+
+    ist = dt.timezone(dt.timedelta(hours=5, minutes=30))
+    first_rows = _rows(0, 30)
+    # the second delivery holds new rows and one row older than the
+    # checkpoint the first delivery leaves (it is skipped as late)
+    second_rows = _rows(30, 30) + [("INV0", local(DAY, "06:01"), 1.0, 1.0, 1.0, 1.0)]
+    first = samples_frame(spark, first_rows).withColumn("ingestedAt", F.col("createdAt") + F.expr("INTERVAL 1 MINUTE"))
+    second = samples_frame(spark, second_rows).withColumn("seq", F.col("seq") + 1000).withColumn(
+        "ingestedAt", F.lit(local(DAY, "13:00"))
+    )
+
+    def store(name):
+        totals, log = f"{scratch}/{name}/totals", f"{scratch}/{name}/log"
+        create_totals_table(spark.createDataFrame([], TOTALS_SCHEMA), totals)
+        spark.createDataFrame([], RUN_LOG_SCHEMA).write.parquet(log)
+        return totals, log
+
+    s_totals, s_log = store("stream")
+    source = f"{scratch}/source"
+    first.coalesce(1).write.parquet(source)
+    second.coalesce(1).write.mode("append").parquet(source)
+    start_stream_totals(
+        spark, source, s_totals, s_log, f"{scratch}/late", f"{scratch}/stream/work", f"{scratch}/cp", "INV", "qx"
+    ).awaitTermination()
+
+    b_totals, b_log = store("runs")
+    for delivery in (first, second):
+        now = delivery.agg(F.max("ingestedAt")).first()[0]
+        incremental_run(
+            spark, delivery, b_totals, b_log, f"{scratch}/runs/work", now.astimezone(ist).date(), now, "INV", "qx"
+        )
+
+    cols = list(MERGED_TOTALS_COLUMNS)
+    assert normalized_rows(spark_pandas(read_totals_table(spark, s_totals)), cols) == normalized_rows(
+        spark_pandas(read_totals_table(spark, b_totals)), cols
+    )
+    log_cols = ["starttime", "endtime", "shape", "status"]
+    assert normalized_rows(spark_pandas(read_run_log(spark, s_log)), log_cols) == normalized_rows(
+        spark_pandas(read_run_log(spark, b_log)), log_cols
+    )
+    late = spark.read.parquet(f"{scratch}/late").collect()
+    assert [(r["Topic"], r["createdAt"]) for r in late] == [("INV0", local(DAY, "06:01").astimezone(dt.timezone.utc).replace(tzinfo=None))]
