@@ -19,7 +19,7 @@ The plan, in evaluation order:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.energy import energy_balance, kwh_to_wh, wh_to_kwh
@@ -173,8 +173,6 @@ def batch_intervals(kept: DataFrame, ctx: DataFrame, batch: str, params: EnergyP
     ``row_number() <= n + 1`` per batch is planned with a group limit before
     the shuffle, so each task sends at most ``n + 1`` rows per batch.
     """
-    from pyspark.sql import Window
-
     n = params.interval_sample
     w = Window.partitionBy(batch).orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq"))
     top = kept.select(batch, "Topic", "createdAt", "seq").withColumn("_pos", F.row_number().over(w)).where(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridtally import fleet
 from gridtally.functions.energy import energy_balance, kwh_to_wh, record_key, tag_rows, wh_to_kwh
+from gridtally.operators.aggregates import counter_total_clamp, counter_total_drop, exact_median, integrate_power
 from gridtally.operators.filters import nan_to_null
 from gridtally.operators.series import cap_gaps, last_rows, series_positions
 from gridtally.plans.daily import (
@@ -22,6 +23,7 @@ from gridtally.plans.daily import (
     daily_energy,
     daily_rollup_wh,
     energy_context,
+    family_daily_energy,
     finish_daily,
     interval_frame,
     kept_samples,
@@ -53,8 +55,6 @@ def daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
 def family_daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily energy of the on-grid, hybrid and meter families in one job,
     each family with its own batch interval."""
-    from gridtally.plans.daily import family_daily_energy
-
     prefixes = (fleet.ONGRID_PREFIX, fleet.HYBRID_PREFIX, fleet.METER_PREFIX)
     return family_daily_energy(fleet.samples(spark, folder), prefixes, PARAMS)
 
@@ -79,15 +79,11 @@ def pv_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     kept, ctx = _context(spark, folder, counters=False)
     interval = batch_interval(kept, ctx, PARAMS)
     capped = cap_gaps(ctx, interval, PARAMS.gap_tolerance)
-    from gridtally.operators.aggregates import integrate_power
-
     return capped.groupBy("Topic", "Date").agg(integrate_power("PV1_POWER", "dt_s").alias("PV_Wh"))
 
 
 def import_export_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned grid import and export per device-day; spikes count as zero."""
-    from gridtally.operators.aggregates import counter_total_drop
-
     _, ctx = _context(spark, folder)
     return ctx.groupBy("Topic", "Date").agg(
         counter_total_drop("Grid_to_load_Wh_clean").alias("Grid_to_load_Wh"),
@@ -97,8 +93,6 @@ def import_export_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def inverter_output_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned inverter output per device-day; spikes clamp to the ceiling."""
-    from gridtally.operators.aggregates import counter_total_clamp
-
     _, ctx = _context(spark, folder)
     return ctx.groupBy("Topic", "Date").agg(counter_total_clamp("OP_Wh_clean").alias("OP_Wh"))
 
@@ -228,8 +222,6 @@ def device_intervals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's own median gap next to the batch-wide interval."""
     kept, ctx = _context(spark, folder, counters=False)
     interval = batch_interval(kept, ctx, PARAMS)
-    from gridtally.operators.aggregates import exact_median
-
     samples = ctx.groupBy("Topic").agg(F.count(F.lit(1)).alias("samples"))
     medians = exact_median(ctx.where(F.col("prev_at").isNotNull()), ["Topic"], "gap_s", "median_gap_s")
     return samples.join(medians, "Topic", "left").select(
