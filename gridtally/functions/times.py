@@ -203,9 +203,11 @@ def day_bound_columns(run_date: str | Column, tz: str = BUSINESS_TZ) -> tuple[Co
 
 
 def utc(dt: _dt.datetime) -> _dt.datetime:
-    """Reads a naive datetime as UTC; aware ones are converted to UTC."""
-    if dt.tzinfo is None:
-        return dt.replace(tzinfo=_dt.timezone.utc)
+    """An aware UTC datetime.
+
+    Naive values are read as the Python process's local time, which is how
+    PySpark both returns collected timestamps and reads naive literals.
+    """
     return dt.astimezone(_dt.timezone.utc)
 
 

@@ -54,10 +54,9 @@ def filter_time_range(
 
 
 def _literal(value: _dt.datetime) -> Column:
-    # A plain Python datetime literal keeps the predicate pushable; aware
-    # values are converted by PySpark without looking at the session zone.
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
+    # A plain Python datetime literal keeps the predicate pushable.  PySpark
+    # converts aware values exactly and reads naive ones as process-local
+    # time, the same way it returns collected timestamps.
     return F.lit(value)
 
 
@@ -94,7 +93,7 @@ def drop_singleton_batch(df: DataFrame, batch_cols: Sequence[str] = ()) -> DataF
     batch.  Batch sizes are counted with a partial aggregate, and the
     one-row batches are removed with an anti join, so a large batch is never
     gathered into one task.  Without ``batch_cols`` the whole frame is one
-    batch: at most two rows are counted and the one-row count is broadcast.
+    batch: at most two rows are counted (one small job).
     """
     if batch_cols:
         singles = (
@@ -108,8 +107,7 @@ def drop_singleton_batch(df: DataFrame, batch_cols: Sequence[str] = ()) -> DataF
             eq = df[c].eqNullSafe(singles[f"_single_{c}"])
             cond = eq if cond is None else cond & eq
         return df.join(singles, cond, "left_anti")
-    n = df.limit(2).agg(F.count(F.lit(1)).alias("_batch_rows"))
-    return df.crossJoin(F.broadcast(n)).where(F.col("_batch_rows") != 1).drop("_batch_rows")
+    return df.limit(0) if df.limit(2).count() == 1 else df
 
 
 def filter_local_hours(

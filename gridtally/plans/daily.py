@@ -84,23 +84,15 @@ def energy_context(
     return ctx
 
 
-def interval_frame(kept: DataFrame, all_gaps: DataFrame | None, params: EnergyParams = EnergyParams()) -> DataFrame:
-    """One row: ``interval_s``, the batch-wide sampling interval.
-
-    The fallback median of all gaps only sees rows when the median of the
-    last rows is null or not positive, so it normally reads nothing; it is
-    the bracketed exact median of ``operators.aggregates``.
-    """
-    last = last_rows(kept, params.interval_sample).agg(F.median("gap_s").alias("_m"))
-    if all_gaps is None:
-        return last.select(F.col("_m").alias("interval_s"))
-    needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0))
-    gated = all_gaps.select("gap_s").crossJoin(F.broadcast(needed.select()))
-    fallback = exact_median(gated, [], "gap_s", "_f")
-    fallback = F.broadcast(last.select().crossJoin(fallback).select("_f").limit(1))
-    return last.join(fallback, how="left").select(
-        F.when(F.col("_m").isNull() | (F.col("_m") <= 0), F.col("_f")).otherwise(F.col("_m")).alias("interval_s")
-    )
+def last_rows_median(kept: DataFrame, params: EnergyParams = EnergyParams()) -> float | None:
+    """Exact median of the gaps of the last ``interval_sample`` kept rows in
+    (Topic, createdAt, seq) order (one top-n job; None without rows)."""
+    gaps = sorted(last_gaps(kept, params.interval_sample))
+    if not gaps:
+        return None
+    lo, hi = gaps[(len(gaps) - 1) // 2], gaps[len(gaps) // 2]
+    # the interpolation an exact Spark or DuckDB median uses
+    return lo + (hi - lo) * 0.5
 
 
 def batch_interval(kept: DataFrame, ctx: DataFrame | None, params: EnergyParams = EnergyParams()) -> float | None:
@@ -109,13 +101,7 @@ def batch_interval(kept: DataFrame, ctx: DataFrame | None, params: EnergyParams
     The median of the last rows' gaps is computed first; the median of all
     gaps runs only when that is null or not positive.
     """
-    gaps = sorted(last_gaps(kept, params.interval_sample))
-    m = None
-    if gaps:
-        mid = len(gaps) // 2
-        lo, hi = gaps[(len(gaps) - 1) // 2], gaps[mid]
-        # the interpolation an exact Spark or DuckDB median uses
-        m = lo + (hi - lo) * 0.5
+    m = last_rows_median(kept, params)
     if m is not None and m > 0:
         return float(m)
     if ctx is None:

@@ -25,8 +25,8 @@ from gridtally.plans.daily import (
     energy_context,
     family_daily_energy,
     finish_daily,
-    interval_frame,
     kept_samples,
+    last_rows_median,
 )
 from gridtally.settings import KWH_COLUMNS, EnergyParams
 
@@ -205,9 +205,11 @@ def logging_interval_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_logging_interval_report(spark: SparkSession, folder: str) -> DataFrame:
     """Batch interval with an approximate all-gaps median (for huge batches)."""
     kept, ctx = _context(spark, folder, counters=False)
-    approx = ctx.agg(F.percentile_approx("gap_s", 0.5, 10000).alias("all_gaps_median_s"))
-    last = interval_frame(kept, None, PARAMS).withColumnRenamed("interval_s", "last100_median_s")
-    return approx.crossJoin(last)
+    last = last_rows_median(kept, PARAMS)
+    return ctx.agg(
+        F.percentile_approx("gap_s", 0.5, 10000).alias("all_gaps_median_s"),
+        F.lit(last).cast("double").alias("last100_median_s"),
+    )
 
 
 def outage_gaps_report(spark: SparkSession, folder: str) -> DataFrame:

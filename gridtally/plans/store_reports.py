@@ -20,6 +20,7 @@ from gridtally.functions.times import (
     instant_from_wall_clock,
     local_date_hour,
     local_wall_clock,
+    utc,
     utc_wall_clock,
 )
 from gridtally.operators.aggregates import (
@@ -181,22 +182,26 @@ def batch_extent_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkpoint_lag_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the checkpoint trails the newest data and what is pending."""
-    c = resume_point_report(spark, folder)
+    """How far the checkpoint trails the newest data and what is pending.
+
+    The checkpoint is read first (a one-row aggregate) and enters the
+    sample aggregate as a literal.
+    """
+    c = _resume_at(spark, folder)
     _, hi = day_bounds(fleet.REPORT_RUN_DATE, BUSINESS_TZ)
     s = filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX).select("createdAt")
-    joined = s.crossJoin(F.broadcast(c))
-    pending = (F.col("createdAt") >= F.col("resume_at")) & (F.col("createdAt") <= F.lit(hi))
-    agg = joined.groupBy("resume_at").agg(
-        F.max("createdAt").alias("latest_created"), F.count_if(pending).alias("pending_rows")
+    pending = (F.col("createdAt") >= F.lit(c)) & (F.col("createdAt") <= F.lit(hi))
+    latest = F.max("createdAt")
+    return s.agg(
+        F.lit(c).alias("resume_at"),
+        latest.alias("latest_created"),
+        ((F.unix_micros(latest) - F.lit(_micros(c))) / F.lit(1e6)).alias("lag_s"),
+        F.count_if(pending).alias("pending_rows"),
     )
-    out = c.join(agg, "resume_at", "left").select(
-        "resume_at",
-        "latest_created",
-        ((F.unix_micros("latest_created") - F.unix_micros("resume_at")) / F.lit(1e6)).alias("lag_s"),
-        F.coalesce("pending_rows", F.lit(0)).cast("long").alias("pending_rows"),
-    )
-    return out
+
+
+def _micros(ts: _dt.datetime) -> int:
+    return (utc(ts) - _dt.datetime(1970, 1, 1, tzinfo=UTC)) // _dt.timedelta(microseconds=1)
 
 
 def late_samples_missed_report(spark: SparkSession, folder: str) -> DataFrame:
