@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.energy import record_key, tag_rows
 from gridtally.functions.times import day_bounds, utc
-from gridtally.operators.aggregates import batch_extent, lookup_by_keys, merge_additive, resume_point
+from gridtally.operators.aggregates import batch_extent, merge_additive, resume_point
 from gridtally.operators.filters import filter_equals, filter_prefix, filter_time_range, select_fields
 from gridtally.plans.daily import daily_energy
 from gridtally.settings import (
@@ -49,9 +49,9 @@ from gridtally.sources.schemas import (
     NEW_TOTALS_COLUMNS,
     RUN_LOG_SCHEMA,
     TELEMETRY_FIELDS,
-    TOTALS_SCHEMA,
 )
-from gridtally.sources.tables import append_run_log, exists, is_complete, read_totals, upsert_by_key
+from gridtally.sources.tables import append_run_log, exists, is_complete
+from gridtally.sources.totals_store import create_totals_table, read_totals_table, stored_for_keys, upsert_totals
 
 Hook = Callable[[], None]
 
@@ -81,13 +81,6 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
-def read_totals_table(spark: SparkSession, path: str) -> DataFrame:
-    """The totals table in its declared column order (empty when missing)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return read_totals(spark, path, TOTALS_SCHEMA)
-
-
 def current_resume_point(
     spark: SparkSession,
     log_path: str,
@@ -199,8 +192,7 @@ def incremental_run(
         # read them, and neither should recompute the daily energy plan
         new_totals_for(batch, now, key_suffix, params).write.mode("overwrite").parquet(f"{stage}/new")
         new = spark.read.parquet(f"{stage}/new")
-        stored = filter_equals(read_totals_table(spark, totals_path), type=TOTALS_TYPE)
-        old = lookup_by_keys(stored, new, "key")
+        old = filter_equals(stored_for_keys(spark, totals_path, new), type=TOTALS_TYPE)
         matched = not old.isEmpty()
         merge_additive(old, new, "key").select(*MERGED_TOTALS_COLUMNS).write.mode("overwrite").parquet(merged_path)
         written = spark.read.parquet(merged_path).count()
@@ -213,7 +205,7 @@ def incremental_run(
         try:
             if "before_upsert" in hooks:
                 hooks["before_upsert"]()
-            upsert_by_key(merged.select(*[f.name for f in TOTALS_SCHEMA.fields]), totals_path, TOTALS_SCHEMA, f"{stage}/upsert")
+            upsert_totals(merged, totals_path, f"{stage}/upsert")
         except Exception as exc:
             row = run_log_row(summary, STATUS_FAILURE, f"{type(exc).__name__}: {exc}", elapsed(), now)
             _append_log(spark, log_path, row, params.tz)
@@ -226,11 +218,6 @@ def incremental_run(
     return RunResult(STATUS_SUCCESS, merged, row, lo, hi)
 
 
-def create_totals_table(totals: DataFrame, path: str) -> None:
-    """Writes existing daily totals as a totals table (partitioned by Date)."""
-    totals.select(*[f.name for f in TOTALS_SCHEMA.fields]).write.mode("errorifexists").partitionBy("Date").parquet(path)
-
-
 def log_rows_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Run log rows as a DataFrame with the log's schema."""
     return spark.createDataFrame(rows, RUN_LOG_SCHEMA)

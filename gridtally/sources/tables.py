@@ -144,31 +144,38 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replaces stored rows by key or inserts them; other rows stay.
 
-    The target is a folder table partitioned by ``partition_col``.  Only the
-    partitions that hold a new row or a stored row with one of the new keys
-    are rewritten:
+    The target is a folder table partitioned by ``partition_col``, whose
+    value must be determined by the key (all rows of a key share a
+    partition).  Only the partitions of the new rows are read and
+    rewritten:
 
-    1. The new content of those partitions (stored rows without the new keys,
-       plus the new rows) is written to ``stage`` and committed there.
+    1. Their new content (stored rows without the new keys, plus the new
+       rows) is written to ``stage`` and committed there.
     2. The staged rows replace those partitions with a dynamic partition
        overwrite.
 
     A retry after a failure in step 2 re-applies the committed stage, so the
     result is the same.  Returns the keys written, read back from the stage.
+    ``schema`` describes the stored rows, partition column included.
     """
     spark = new.sparkSession
     content = f"{stage}/content"
     keys_path = f"{stage}/keys"
     if not is_complete(spark, content):
-        stored = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
-        new_keys = new.select(key, partition_col).where(F.col(key).isNotNull())
-        hit_dates = stored.select(key, partition_col).join(new_keys.select(key), key, "left_semi").select(partition_col)
-        dates = [r[0] for r in new.select(partition_col).union(hit_dates).distinct().collect()]
-        kept = stored.where(F.col(partition_col).isin(dates)).join(new_keys.select(key), key, "left_anti")
+        new_keys = new.select(key).where(F.col(key).isNotNull())
+        parts = [r[0] for r in new.select(partition_col).distinct().collect()]
         cols = [f.name for f in schema.fields]
-        out = kept.select(*cols).unionByName(new.select(*cols))
+        if exists(spark, path):
+            stored = spark.read.schema(schema).parquet(path)
+            cond = F.col(partition_col).isin([p for p in parts if p is not None])
+            if None in parts:
+                cond = cond | F.col(partition_col).isNull()
+            kept = stored.where(cond).join(new_keys, key, "left_anti").select(*cols)
+            out = kept.unionByName(new.select(*cols))
+        else:
+            out = new.select(*cols)
         out.write.mode("overwrite").partitionBy(partition_col).parquet(content)
-        new.select(key).write.mode("overwrite").parquet(keys_path)
+        new_keys.write.mode("overwrite").parquet(keys_path)
     staged = spark.read.schema(schema).parquet(content)
     (
         staged.write.mode("overwrite")
@@ -177,8 +184,3 @@ def upsert_by_key(
         .parquet(path)
     )
     return spark.read.parquet(keys_path)
-
-
-def read_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a totals folder table with its declared column order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gridtally.plans.incremental import create_totals_table, read_totals_table
 from gridtally.sources.schemas import SAMPLES_SCHEMA, TOTALS_SCHEMA
-from gridtally.sources.tables import append_rows, scan_table, upsert_by_key
+from gridtally.sources.tables import append_rows, scan_table
+from gridtally.sources.totals_store import upsert_totals
 
 UTC = dt.timezone.utc
 
@@ -48,26 +49,30 @@ def _files(path):
     return out
 
 
+K1, K2, K3 = (f"D1_2026-03-0{i}_solar_qx" for i in (1, 2, 3))
+K4 = "D2_2026-03-02_solar_qx"
+
+
 def test_upsert_rewrites_only_touched_partitions(spark, scratch):
     d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    # the second k2 row carries another Date than its key: it is still found
     stored = spark.createDataFrame(
-        [_row(1, d1, "k1", 1.0), _row(2, d2, "k2", 2.0), _row(3, d2, "k2", 2.5), _row(4, d2, None, 9.0), _row(5, d3, "k3", 3.0)],
+        [_row(1, d1, K1, 1.0), _row(2, d2, K2, 2.0), _row(3, d3, K2, 2.5), _row(4, d2, None, 9.0), _row(5, d3, K3, 3.0)],
         TOTALS_SCHEMA,
     )
     path = f"{scratch}/totals"
     create_totals_table(stored, path)
     before = _files(path)
-    new = spark.createDataFrame([_row(None, d2, "k2", 7.0), _row(None, d2, "k4", 4.0)], TOTALS_SCHEMA)
-    keys = upsert_by_key(new, path, TOTALS_SCHEMA, f"{scratch}/stage")
-    assert sorted(r["key"] for r in keys.collect()) == ["k2", "k4"]
+    new = spark.createDataFrame([_row(None, d2, K2, 7.0), _row(None, d2, K4, 4.0)], TOTALS_SCHEMA)
+    keys = upsert_totals(new, path, f"{scratch}/stage")
+    assert sorted(r["key"] for r in keys.collect()) == sorted([K2, K4])
     order = lambda x: (x[0] is None, x[0] or "", x[1])
     got = sorted(((r["key"], r["PV_kWh"]) for r in read_totals_table(spark, path).collect()), key=order)
-    assert got == sorted([("k1", 1.0), ("k2", 7.0), ("k4", 4.0), (None, 9.0), ("k3", 3.0)], key=order)
+    assert got == sorted([(K1, 1.0), (K2, 7.0), (K4, 4.0), (None, 9.0), (K3, 3.0)], key=order)
     after = _files(path)
-    untouched = [p for p in before if "Date=2026-03-02" not in p]
-    assert all(after.get(p) == before[p] for p in untouched)
+    untouched = [p for p in before if "key_date=2026-03-02" not in p]
+    assert untouched and all(after.get(p) == before[p] for p in untouched)
     # a retry re-applies the same staged content
-    upsert_by_key(new, path, TOTALS_SCHEMA, f"{scratch}/stage")
-    assert sorted((r["key"], r["PV_kWh"]) for r in read_totals_table(spark, path).collect() if r["key"]) == sorted(
-        [("k1", 1.0), ("k2", 7.0), ("k4", 4.0), ("k3", 3.0)]
-    )
+    upsert_totals(new, path, f"{scratch}/stage")
+    got = sorted(((r["key"], r["PV_kWh"]) for r in read_totals_table(spark, path).collect()), key=order)
+    assert got == sorted([(K1, 1.0), (K2, 7.0), (K4, 4.0), (None, 9.0), (K3, 3.0)], key=order)
