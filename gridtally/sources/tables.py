@@ -1,8 +1,8 @@
 """Reads and writes of folder tables.
 
-Any Spark file source works; Parquet is the tested format.  Totals tables
-are partitioned by ``Date`` so that an upsert rewrites only the partitions
-its keys touch.
+Any Spark file source works; Parquet is the tested format.  Keyed tables
+are partitioned by a column that the key determines, so that an upsert reads
+and rewrites only the partitions its keys touch.
 """
 
 from __future__ import annotations
