@@ -5,8 +5,8 @@ point is read from the run log, the micro-batch's samples in the run's
 window are computed, merged, upserted and logged.  The run date and write
 time of a micro-batch are those of the latest arrival in it.  Rows whose
 sample time lies before the resume point reached when they arrive are never
-counted (as in the scheduled job); they are appended to a late-rows table
-with the micro-batch id, so that they can be reported.
+counted (as in the scheduled job); they are written to a late-rows table
+partitioned by micro-batch id, so that they can be reported.
 
 A ``lag`` is not allowed on a streaming DataFrame, which is why the batch
 operators run inside ``foreachBatch``.  A retried micro-batch finds its
@@ -25,7 +25,6 @@ from gridtally.operators.filters import filter_prefix
 from gridtally.plans.incremental import current_resume_point, incremental_run
 from gridtally.settings import EnergyParams
 from gridtally.sources.schemas import SAMPLES_SCHEMA
-from gridtally.sources.tables import append_rows
 
 
 def start_stream_totals(
@@ -54,17 +53,11 @@ def start_stream_totals(
         now, run_date = utc(latest["now"]), latest["day"]
         resume = current_resume_point(spark, log_path, run_date, params.tz)
         late = filter_prefix(batch, prefix).where(F.col("createdAt") < F.lit(resume))
-        append_rows(
-            late.select(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.lit(resume).alias("resume_at"),
-                "seq",
-                "Topic",
-                "createdAt",
-                "ingestedAt",
-            ),
-            late_path,
-        )
+        # one partition per micro-batch, overwritten: a retried micro-batch
+        # records its late rows once
+        late.select(F.lit(resume).alias("resume_at"), "seq", "Topic", "createdAt", "ingestedAt").write.mode(
+            "overwrite"
+        ).parquet(f"{late_path}/batch_id={batch_id}")
         incremental_run(spark, batch, totals_path, log_path, work, run_date, now, prefix, key_suffix, params)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
