@@ -21,3 +21,18 @@ def test_daily_energy_plan(spark, data_dir):
     for line in plan.splitlines():
         if "Window [" in line or line.strip().startswith("Window"):
             assert "[Topic" in line or "Topic#" in line, line
+
+
+def test_totals_lookup_prunes_partitions(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from gridtally.sources.totals_store import create_totals_table, stored_for_keys
+
+    path = f"{scratch}/totals"
+    create_totals_table(fleet.totals(spark, os.path.join(data_dir, "sf0.01")), path)
+    keys = spark.createDataFrame([("QXOG0000000001_2026-03-04_solar_qx",)], "key string")
+    df = stored_for_keys(spark, path, keys)
+    plan = _plan(df)
+    pruning = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "key_date" in pruning and "2026-03-04" in pruning
+    assert df.where(F.col("key") != "QXOG0000000001_2026-03-04_solar_qx").count() == 0
