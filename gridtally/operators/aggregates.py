@@ -112,6 +112,7 @@ def exact_median(
     out: str = "median",
     band: float = 0.002,
     accuracy: int = 100_000,
+    materialize: bool = True,
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values,
     interpolated as Spark's ``median``), without gathering a group's values
@@ -124,6 +125,9 @@ def exact_median(
        are ordered per group to find the two middle ranks.
     A group whose bracket misses the middle ranks (the sketch's error is far
     below ``band``) is computed with Spark's exact ``median`` instead.
+    With ``materialize`` the (group, value) pairs are first written with a
+    reliable ``checkpoint`` (``spark.checkpoint.dir``), so that an expensive
+    input plan runs once and its lineage is cut.
     Nulls are ignored; a group with no values has a null median.
     """
     keyed = list(groups)
@@ -131,6 +135,10 @@ def exact_median(
         df = df.withColumn("_all", F.lit(0))
         keyed = ["_all"]
     base = df.select(*keyed, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if materialize:
+        # the stages below read the values several times: write them once to
+        # the session's checkpoint folder instead of recomputing their plan
+        base = base.checkpoint(eager=True)
     sketch = base.groupBy(*keyed).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_b"),

@@ -172,7 +172,11 @@ def batch_intervals(kept: DataFrame, ctx: DataFrame, batch: str, params: EnergyP
     last = gaps.groupBy(batch).agg(F.median("gap_s").alias("_m"))
     needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0)).select(batch)
     fallback = exact_median(
-        ctx.select(batch, "gap_s").join(F.broadcast(needed), batch, "left_semi"), [batch], "gap_s", "_f"
+        ctx.select(batch, "gap_s").join(F.broadcast(needed), batch, "left_semi"),
+        [batch],
+        "gap_s",
+        "_f",
+        materialize=False,
     )
     return last.join(fallback, batch, "left").select(
         batch,
