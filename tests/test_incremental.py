@@ -53,8 +53,9 @@ def test_batch_cuts_change_totals(spark, scratch):
     totals, log = _store(spark, scratch)
     cut = local(DAY, "10:06").astimezone(UTC)
     first = _run(spark, samples, totals, log, scratch, window=(local(DAY, "00:00"), cut))
-    assert first.status == "success"
-    _run(spark, samples, totals, log, scratch, window=(cut, local(DAY, "23:59")))
+    assert first.status == "success" and first.log_row["shape"] == "(2, 12)"
+    second = _run(spark, samples, totals, log, scratch, window=(cut, local(DAY, "23:59")))
+    assert second.log_row["shape"] == "(2, 14)"
     got = _totals(spark, totals)
     assert got["INVA"] == pytest.approx((0.15, 0.25))
     assert got["INVB"] == pytest.approx((0.25, 0.375))
