@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.components import connected_components
@@ -183,9 +183,11 @@ def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     )
     entries = saved(packed.groupBy("block").applyInArrow(_shared, "gram long, set_id long, n long, place long"), "ngram-entries")
 
-    # what a set can share at most: all but those of its rarest n-grams that no other set has
-    most = entries.groupBy("set_id").agg(F.expr(f"first(n) - (first(n) - ceil(first(n) * {percent} / 100) + 1) + count(*)").cast("long").alias("most"))
-    entries = saved(entries.join(most, "set_id"), "ngram-bounds")
+    # what a set can share from each entry on: all but those of its rarest n-grams that no other set has
+    own = Window.partitionBy("set_id")
+    kept = F.ceil(F.col("n") * percent / 100) - 1 + F.count("*").over(own)
+    rank = F.row_number().over(own.orderBy("place", "gram"))
+    entries = saved(entries.select("gram", "set_id", "n", kept.alias("most"), (kept - rank + 1).alias("ahead")), "ngram-bounds")
 
     # first each set against the most typical one of similar size in its blocks
     band = F.floor(F.log("n") / np.log(100 / percent))
@@ -231,14 +233,11 @@ def _across(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     sizes = entries.groupBy("gram", "component").count()
     main = sizes.groupBy("gram").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     mixed = entries.join(main.drop("groups"), "gram")
-    x = mixed.where("component <> main").select("gram", *[F.col(c).alias(c + "_x") for c in ("set_id", "n", "place", "most", "component")])
-    y = mixed.select("gram", "main", *[F.col(c).alias(c + "_y") for c in ("set_id", "n", "place", "most", "component")])
-    least = f"(n_x + n_y) * {percent} / {100 + percent}"
-    ahead = "1 + least(place_x, place_y) + least(n_x - place_x, n_y - place_y) - 1"
+    fields = ("set_id", "n", "ahead", "component")
+    x = mixed.where("component <> main").select("gram", *[F.col(c).alias(c + "_x") for c in fields])
+    y = mixed.select("gram", "main", *[F.col(c).alias(c + "_y") for c in fields])
+    # the first n-gram that two linked sets share leaves room for all of the overlap they need
     met = x.join(y, "gram").where(
-        f"component_x <> component_y and (component_y = main or set_id_x < set_id_y) and least(most_x, most_y) >= {least} and {ahead} >= {least}"
+        f"component_x <> component_y and (component_y = main or set_id_x < set_id_y) and least(ahead_x, ahead_y) * {100 + percent} >= (n_x + n_y) * {percent}"
     )
-    counted = met.groupBy(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")).agg(
-        F.count("*").alias("overlap"), F.first("n_x").alias("n_x"), F.first("n_y").alias("n_y"), F.max("place_x").alias("place_x"), F.max("place_y").alias("place_y")
-    )
-    return counted.where(f"overlap + least(n_x - place_x, n_y - place_y) - 1 >= {least}").select("a", "b")
+    return met.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")).distinct()
