@@ -1,0 +1,31 @@
+"""The text that follows each document in the order of ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+LEAST = -(1 << 63)
+
+
+def with_following(docs: DataFrame, per_range: int = 4000) -> DataFrame:
+    """Adds ``following``, the text of the next row by descending doc_id, to doc_id and text.
+
+    The last row is followed by the first.  A null doc_id comes last; rows of
+    one doc_id follow each other by their text's hash.  The ids are cut into
+    ranges of about ``per_range`` rows that end at ids of the table; each
+    range also gets the first row of the next one, so one shuffle of the
+    texts is enough and no task orders the whole table.
+    """
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(LEAST)).alias("place"))
+    count = docs.count()
+    shares = [k / (1 + count // per_range) for k in range(1, 1 + count // per_range)] + [1.0]
+    found = rows.agg(F.percentile_approx("place", shares, 100_000), F.max("place")).first()
+    edges = sorted({*(found[0] or []), *([found[1]] if count else [])})
+    ends = F.array(*map(F.lit, edges)).cast("array<long>")
+    # ranges hold ids up to their end; the row at an end also follows the last row of the range above
+    range_ = F.size(F.filter(ends, lambda e: e < F.col("place")))
+    above = F.when(F.array_contains(ends, F.col("place")), (range_ + 1) % max(1, len(edges)))
+    dealt = rows.select("*", F.explode(F.array_compact(F.array(F.struct(range_.alias("range"), F.lit(0).alias("extra")), F.when(above.isNotNull(), F.struct(above.alias("range"), F.lit(1).alias("extra")))))).alias("to"))
+    order = Window.partitionBy("to.range").orderBy("to.extra", F.desc("place"), F.xxhash64("text"))
+    return dealt.withColumn("following", F.lead("text").over(order)).where("to.extra = 0").select("doc_id", "text", "following")

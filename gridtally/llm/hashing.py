@@ -73,20 +73,23 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words start (one more entry than texts)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word; none reaches from one text into the next."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     space = SPACE[data]
     before, after = np.ones(n, bool), np.ones(n, bool)
     before[1:], after[:-1] = space[:-1], space[1:]
     edges = offsets[:-1][offsets[:-1] < n]
     before[edges] = True
     after[edges[edges > 0] - 1] = True
-    starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after)
-    up, down = powers(n)
-    total = np.zeros(n + 1, np.uint64)
+    return np.flatnonzero(~space & before), np.flatnonzero(~space & after)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and where each text's words start (one more entry than texts)."""
+    starts, ends = word_spans(data, offsets)
+    up, down = powers(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * up, out=total[1:])
     hashes = mix((total[ends + 1] - total[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)

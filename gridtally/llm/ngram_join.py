@@ -198,12 +198,12 @@ def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
         .groupBy("set_id").agg(F.max_by("other", F.struct("count", "other")).alias("b")).withColumnRenamed("set_id", "a")
     )
     texts = _texts(docs, rows, entries)
-    links = saved(_verify(stars, texts, size, percent), "ngram-links")
+    links = saved(similar_pairs(stars, texts, size, percent), "ngram-links")
     groups = saved(connected_components(links), "ngram-groups")
 
     # then all pairs across the groups found so far
     rest = saved(_across(entries, groups, percent), "ngram-pairs")
-    links = saved(links.union(_verify(rest, texts, size, percent)), "ngram-all-links")
+    links = saved(links.union(similar_pairs(rest, texts, size, percent)), "ngram-all-links")
     groups = connected_components(links)
     named = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = saved(named, "ngram-named")
@@ -220,7 +220,8 @@ def _texts(docs: DataFrame, rows: DataFrame, entries: DataFrame) -> DataFrame:
     return saved(found.select("set_id", "text"), "ngram-texts")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set_ids whose texts reach the similarity, compared in full."""
     one = texts.dropDuplicates(["set_id"])
     full = pairs.join(one.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
     full = full.join(one.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")

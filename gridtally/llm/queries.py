@@ -6,9 +6,21 @@ table it reads.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridtally.llm.bpe import encode_texts
+from gridtally.llm.following import with_following
+from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.ngram_join import ngram_groups
+from gridtally.llm.packing import cut_documents, pack_pieces
+from gridtally.llm.quality import quality_score, train_quality
+from gridtally.llm.secrets import scan_secrets
+from gridtally.llm.token_rows import token_rows
+from gridtally.llm.url_filter import judge_urls
+from gridtally.llm.vector_search import top_products
 from gridtally.sources.tables import table_path
 
 
@@ -19,3 +31,67 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document under links of similarity 0.75 on five-word shingles."""
     return ngram_groups(_table(spark, folder, "documents"))
+
+
+def _vocabulary(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    coded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary("word_bpe_49k.json"), decoded="decoded")
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    return token_rows(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 1024 tokens."""
+    pieces = cut_documents(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary("byte_bpe_50k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The copy's second half gives way to the start of the next document.
+    """
+    docs = with_following(_table(spark, folder, "documents"))
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(following, int(n_chars div 2)))")
+    marked = docs.select("doc_id", "n_chars", edited.alias("edited"), "text", "following")
+    marked = marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *[fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "following")])
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("text")).alias("fingerprint"), F.lower(F.hex("edited")).alias("edited_fingerprint"),
+        likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("following")).alias("near_next"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep every crawled URL, by the longest rule or by its path template."""
+    return judge_urls(_table(spark, folder, "pages"), block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string in the documents that might be a credential, with its probability."""
+    return scan_secrets(_table(spark, folder, "documents")).drop("text_key")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of the labels is held out by the id's checksum."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtally.sources.tables import new_folder
 
@@ -22,3 +23,8 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def text_key(text: Column) -> Column:
     """A 64-bit key of a text's content; null counts as empty."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def with_fields(schema: StructType, more: str) -> StructType:
+    """A schema followed by the columns of a DDL string."""
+    return StructType([*schema.fields, *StructType.fromDDL(more).fields])
