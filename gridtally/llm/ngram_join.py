@@ -156,16 +156,8 @@ def _linked(size: int, percent: int):
     return run
 
 
-def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
-    """Links texts whose n-gram sets have a Jaccard similarity of ``percent`` or more.
-
-    Returns one row per input row: doc_id, n_shingles (size of its set of
-    ``size``-word shingles) and component_id (the smallest doc_id reachable
-    by links, its own included).  A text with fewer words has one shingle; a
-    null or empty one has none and links with nothing.  Repeated rows are
-    copies and link.  A null doc_id stays null and is never another row's
-    component_id.  Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
+    """Every row's doc_id, text_key, n (size of its set), set_id and component (a set_id)."""
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), text_key(F.col(text)).alias("text_key"))
     first = saved(docs.mapInArrow(_describe(size), "doc_id long, text_key long, n long, set_id long, segment int, counts binary"), "ngram-sets")
@@ -206,12 +198,41 @@ def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     links = saved(links.union(similar_pairs(rest, texts, size, percent)), "ngram-all-links")
     groups = connected_components(links)
     named = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = saved(named, "ngram-named")
+    return saved(named, "ngram-named")
+
+
+def ngram_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+    """Links texts whose n-gram sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns one row per input row: doc_id, n_shingles (size of its set of
+    ``size``-word shingles) and component_id (the smallest doc_id reachable
+    by links, its own included).  A text with fewer words has one shingle; a
+    null or empty one has none and links with nothing.  Repeated rows are
+    copies and link.  A null doc_id stays null and is never another row's
+    component_id.  Other columns are ignored.
+    """
+    named = _grouped(docs, doc_id, text, size, percent)
     lowest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     out = named.where("n > 0").join(lowest, "component").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.col("lowest")).alias("component_id"))
     return out.union(named.where("n = 0").select("doc_id", "n", "doc_id"))
 
 
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+    """Keeps one row of each group of linked texts, the one with the smallest doc_id.
+
+    A row without a doc_id stays only if its whole group has none.  Texts
+    without words link with nothing and all stay.  All columns are kept.
+    """
+    named = _grouped(docs, doc_id, text, size, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
+    chosen = named.where("n > 0").groupBy("component").agg(first).select(F.col("first.doc_id").alias("chosen doc"), F.col("first.text_key").alias("chosen text"))
+    key = text_key(F.col(text)).alias("chosen text")
+    words = F.coalesce(F.col(text), F.lit("")).rlike(r"[^ \t-\r]")
+    rows = docs.where(words).select("*", F.col(doc_id).cast("long").alias("own doc"), key.alias("own text"))
+    met = rows.join(chosen, F.col("own doc").eqNullSafe(F.col("chosen doc")) & (F.col("own text") == F.col("chosen text")), "left_semi")
+    return met.dropDuplicates(["own doc", "own text"]).select(docs.columns).union(docs.where(~words))
+
+
 def _texts(docs: DataFrame, rows: DataFrame, entries: DataFrame) -> DataFrame:
     """One text for each set that has entries."""
     chosen = rows.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).join(entries.select("set_id").distinct(), "set_id")

@@ -17,6 +17,7 @@ from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.ngram_join import ngram_groups
 from gridtally.llm.packing import cut_documents, pack_pieces
 from gridtally.llm.quality import quality_score, train_quality
+from gridtally.llm.repeats import remove_repeats
 from gridtally.llm.secrets import scan_secrets
 from gridtally.llm.token_rows import token_rows
 from gridtally.llm.url_filter import judge_urls
@@ -33,7 +34,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_groups(_table(spark, folder, "documents"))
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A vocabulary file of the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -41,19 +42,19 @@ def _vocabulary(name: str) -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    coded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary("word_bpe_49k.json"), decoded="decoded")
+    coded = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary("word_bpe_49k.json"), decoded="decoded")
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of token ids."""
-    return token_rows(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return token_rows(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's pieces in sequences of 1024 tokens."""
-    pieces = cut_documents(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary("byte_bpe_50k.json"))
+    pieces = cut_documents(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.json"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -95,3 +96,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality(docs, _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated strings of 400 bytes."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
