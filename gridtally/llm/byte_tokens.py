@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-import re
 
 import numpy as np
 import tiktoken
 
-from gridtally.llm.bpe import Bounded, byte_letters
+from gridtally.llm.bpe import byte_letters
 
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -17,8 +16,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 class ByteTokenizer:
     """Encodes texts with a byte-level vocabulary of the tokenizers library.
 
-    Takes the file's content; ids equal those of that library.  Words recur,
-    so each worker keeps a bounded cache of the ids of space-led pieces.
+    Takes the file's content; ids equal those of that library.
     """
 
     def __init__(self, content: str):
@@ -28,15 +26,7 @@ class ByteTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.coder = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks={t: i for t, i in vocab.items() if i not in special.values()}, special_tokens=special)
         self.dtype = np.uint16 if self.coder.max_token_value < 1 << 16 else np.uint32
-        self.pieces = Bounded(lambda piece: np.array(self.coder.encode_ordinary(piece), self.dtype).tobytes())
-        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        #: A space inside a longer run of white space, which is split as a whole.
-        self.run = re.compile(r"\s (?:\s|\Z)")
 
     def encode(self, text: str) -> np.ndarray:
-        if self.run.search(text) or self.special.search(text):
-            return np.array(self.coder.encode(text, allowed_special="all"), self.dtype)
-        first, *rest = text.split(" ")
-        parts = [self.pieces[first]] if len(first) < 64 else [np.array(self.coder.encode_ordinary(first), self.dtype).tobytes()]
-        parts += [self.pieces[" " + p] if len(p) < 64 else np.array(self.coder.encode_ordinary(" " + p), self.dtype).tobytes() for p in rest]
-        return np.frombuffer(b"".join(parts), self.dtype)
+        """The ids of a text; special tokens spelled out in it get their own ids."""
+        return self.coder.encode_to_numpy(text, allowed_special="all").astype(self.dtype)

@@ -94,7 +94,7 @@ def pack_pieces(
     attention: int | None = None,
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6),
     rule: str = "norm",
-    per_shard: int = 25_000,
+    per_shard: int = 8_000,
 ) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length``.
 

@@ -23,7 +23,7 @@ from gridtally.llm.suffix_array import common_prefixes, suffix_array
 from gridtally.llm.work import saved, text_key, with_fields
 
 #: Bytes of the short strings whose hashes name shards.
-GRAM = 32
+GRAM = 128
 VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 #: Starts per region at most, and bytes sorted at once.
 LONGEST, SORTED_BYTES = 4096, 3_000_000

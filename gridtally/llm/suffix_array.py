@@ -6,7 +6,7 @@ import numpy as np
 
 
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, int]:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     own = keys[order]
     names = np.zeros(len(keys), np.int64)
     names[order] = np.concatenate([[0], np.cumsum(own[1:] != own[:-1])]) if len(keys) else []
@@ -14,13 +14,16 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _sort_reduced(names: np.ndarray, kinds: int) -> np.ndarray:
-    """Order of all suffixes of a string of names: neighbouring names are merged and renamed, recursively."""
+    """Order of all suffixes of a string of names: as many neighbours as fit one number are merged and renamed, recursively."""
     n, reach = len(names), 1
     while kinds < n:
-        after = np.zeros(n, np.int64)
-        after[: n - reach] = names[reach:] + 1
-        names, kinds = _ranked(names * (kinds + 1) + after)
-        reach *= 2
+        bits = kinds.bit_length()
+        merged = names + 1
+        for k in range(1, max(2, 63 // bits)):
+            merged <<= bits
+            merged[: max(0, n - k * reach)] += names[k * reach :] + 1
+        names, kinds = _ranked(merged)
+        reach *= max(2, 63 // bits)
     order = np.empty(n, np.int64)
     order[names] = np.arange(n)
     return order
@@ -38,13 +41,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n < 2:
         return np.arange(n)
-    t = text.astype(np.int64) + 1
+    t = text.astype(np.int16) + 1
     # S where the next different letter is larger; the end counts as smallest
     change = np.flatnonzero(t[1:] != t[:-1])
     run_end = np.append(change, n - 1)
-    run_of = np.searchsorted(run_end, np.arange(n))
     rises = np.append(t[change + 1] > t[change], False)
-    small = rises[run_of]
+    small = np.repeat(rises, np.diff(run_end, prepend=-1))
     first = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     starts = np.concatenate([[0], np.cumsum(np.bincount(t, minlength=258))])
 
