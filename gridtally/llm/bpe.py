@@ -35,6 +35,10 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+#: Stands for the word-end suffix inside the transducer.
+END = "\0"
+
+
 class Bounded(dict):
     """A dictionary that computes missing values and empties itself when full."""
 
@@ -58,14 +62,17 @@ class Transducer:
     def __init__(self, content: str):
         spec = json.loads(content)
         model = spec["model"]
-        self.vocab = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        # the suffix of a word's last token becomes one letter, which ends every word
+        suffix = model["end_of_word_suffix"]
+        self.end = END if suffix else ""
+        short = (lambda t: t.replace(suffix, END)) if suffix else str
+        self.codes = {short(t): np.uint16(i).tobytes() for t, i in model["vocab"].items()}
+        self.merges = [tuple(map(short, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
         self.ranks = {m: k for k, m in enumerate(self.merges)}
         self.made = {a + b: k for k, (a, b) in enumerate(self.merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (self.vocab | self.special).items()}
-        self.lookahead = max(len(t.removesuffix(self.end)) for t in self.vocab)
+        self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.lookahead = max(map(len, self.codes))
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.joined = spec["decoder"] is None
@@ -100,36 +107,39 @@ class Transducer:
 
     def stream(self, word: str, block: int = 4096) -> Iterator[bytes]:
         """Yields the ids of a word's tokens, two bytes each, as soon as they are final."""
+        word += self.end
+        codes, apart, lookahead, n = self.codes, self.apart, self.lookahead, len(word)
         before = ""  # the last token emitted
         start, last = 0, []  # last[k]: the token that ends at start + k + 1
-        vocab, apart, lookahead, n = self.vocab, self.apart, self.lookahead, len(word)
         for i in range(1, n + 1):
-            tail = self.end if i == n else ""
             for j in range(i - 1, max(start, i - lookahead) - 1, -1):
-                token = word[j:i] + tail
-                if token in vocab and apart[last[j - start - 1] if j > start else before, token]:
+                token = word[j:i]
+                if token in codes and apart[last[j - start - 1] if j > start else before, token]:
                     last.append(token)
                     break
             else:
                 raise ValueError(f"no token for {word[start:i][-20:]!r}")
             if i == n or i - start >= block:
-                ends = set(range(max(start + 1, i - self.lookahead + 1), i + 1)) if i < n else {n}
+                ends = set(range(max(start + 1, i - lookahead + 1), i + 1)) if i < n else {n}
                 while len(ends) > 1:  # back to the end that all possible continuations share
                     top = max(ends)
                     ends.discard(top)
                     ends.add(top - len(last[top - start - 1]))
-                stable, out = ends.pop(), []
-                at = stable
+                at = stable = ends.pop()
+                out = []
                 while at > start:
                     out.append(last[at - start - 1])
-                    at -= len(out[-1].removesuffix(self.end) if at == n and self.end else out[-1])
+                    at -= len(out[-1])
                 if out:
-                    yield np.array([vocab[t] for t in reversed(out)], np.uint16).tobytes()
+                    yield b"".join([codes[t] for t in reversed(out)])
                     before, last, start = out[0], last[stable - start :], stable
 
     def _chunk(self, chunk: str) -> bytes:
-        text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        words = ("".join(map(self.letters.__getitem__, w.encode())) for w in self.pattern.findall(text))
+        if chunk.isascii() and chunk.isprintable():  # such letters stand for themselves
+            words = self.pattern.findall(chunk.lower())
+        else:
+            text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+            words = ("".join(map(self.letters.__getitem__, w.encode())) for w in self.pattern.findall(text))
         return b"".join([self.words[w] if len(w) <= 64 else b"".join(self.stream(w)) for w in words])
 
     def encode(self, text: str) -> np.ndarray:
