@@ -45,8 +45,8 @@ WRITE_TIME_COLUMNS = (
 )
 
 _EPOCH = _dt.datetime(1970, 1, 1)
-# Text that ends in an explicit offset or Z carries its own zone.
-_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Text whose time of day ends in an explicit offset or Z carries its own zone.
+_OFFSET_PATTERN = r"[0-9]:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -121,6 +121,17 @@ def _present(df: DataFrame, cols: Iterable[str]) -> list[str]:
     return wanted
 
 
+def _parsed_text(text: Column, naive_tz: str) -> Column:
+    """The instant that a time or date text means; null where it doesn't parse.
+
+    An offset behind a time of day counts; other times, and dates as their
+    midnight, are wall-clock times in ``naive_tz``.
+    """
+    text = F.trim(text)
+    naive = instant_from_wall_clock(text.try_cast(TimestampNTZType()), naive_tz)
+    return F.when(text.rlike(_OFFSET_PATTERN), text.try_cast(TimestampType())).otherwise(naive)
+
+
 def to_local_time(
     df: DataFrame,
     cols: Sequence[str] = READ_TIME_COLUMNS,
@@ -130,7 +141,8 @@ def to_local_time(
     """Parses time columns after reading and adds their local wall-clock time.
 
     For each listed column present: text is parsed (text that is not a time
-    becomes null), naive values are read as UTC, instants are kept, and
+    becomes null), an offset in it counts, naive values are read as UTC,
+    instants are kept, and
     ``<col><suffix>`` holds the wall-clock time in ``tz``.  The source
     columns are left as they are, so applying this twice changes nothing.
     """
@@ -141,10 +153,10 @@ def to_local_time(
             out[name + suffix] = local_wall_clock(name, tz)
         else:
             if isinstance(dtype, StringType):
-                naive = F.col(name).try_cast(TimestampNTZType())
+                instant = _parsed_text(F.col(name), "UTC")
             else:
-                naive = F.col(name).cast(TimestampNTZType())
-            out[name + suffix] = local_wall_clock(instant_from_wall_clock(naive, "UTC"), tz)
+                instant = instant_from_wall_clock(F.col(name).cast(TimestampNTZType()), "UTC")
+            out[name + suffix] = local_wall_clock(instant, tz)
     return df.withColumns(out) if out else df
 
 
@@ -168,11 +180,8 @@ def localize_for_write(
         if isinstance(dtype, TimestampNTZType):
             out[name] = instant_from_wall_clock(c, tz)
             continue
-        text = F.trim(c.cast(StringType()))
-        with_offset = text.rlike(_OFFSET_PATTERN)
-        parsed = F.when(
-            with_offset, text.try_cast(TimestampType())
-        ).otherwise(instant_from_wall_clock(text.try_cast(TimestampNTZType()), tz))
+        text = c.cast(StringType())
+        parsed = _parsed_text(text, tz)
         out[name] = F.when(
             c.isNotNull() & parsed.isNull(),
             F.raise_error(F.concat(F.lit(f"unparseable time in {name}: "), text)),

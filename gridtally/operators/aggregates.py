@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from gridtally.functions.times import day_bounds, instant_literal
 from gridtally.operators.filters import filter_equals
 from gridtally.settings import BUSINESS_TZ, LOG_TYPE, STATUS_SUCCESS
+from gridtally.sources.tables import work_root
 
 
 def integrate_power(power: str = "PV1_POWER", dt: str = "dt_s") -> Column:
@@ -138,6 +139,7 @@ def exact_median(
     if materialize:
         # the stages below read the values several times: write them once to
         # the session's checkpoint folder instead of recomputing their plan
+        work_root(df.sparkSession)
         base = base.checkpoint(eager=True)
     sketch = base.groupBy(*keyed).agg(
         F.count(F.lit(1)).alias("_n"),

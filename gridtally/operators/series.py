@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.times import local_wall_micros
 from gridtally.settings import EnergyParams
+from gridtally.sources.tables import work_root
 
 SEGMENT = ("Topic", "Date", "_slice")
 ORDER = ("createdAt", "seq")
@@ -63,6 +64,10 @@ def series_positions(df: DataFrame) -> DataFrame:
     ordered = df.repartitionByRange("Topic", "createdAt", "seq").sortWithinPartitions(
         "Topic", "createdAt", "seq"
     )
+    # range bounds are sampled anew each time the plan runs: the counts and the
+    # numbering below must read one and the same layout
+    work_root(df.sparkSession)
+    ordered = ordered.checkpoint()
     tagged = ordered.withColumns(
         {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     )
@@ -167,9 +172,16 @@ def with_slices(kept: DataFrame, params: EnergyParams, plan: tuple[DataFrame | N
     table, bcast = plan
     if table is None:
         return kept.withColumn("_slice", F.lit(0)), False
-    joined = kept.join(F.broadcast(table) if bcast else table, ["Topic", "Date"], "left")
     wall = local_wall_micros("createdAt", params.tz)
     day_micros = F.pmod(wall, F.lit(_DAY_MICROS))
+    if bcast:
+        joined = kept.join(F.broadcast(table), ["Topic", "Date"], "left")
+    else:
+        # joined by the hour as well: a layout by device and day alone would
+        # serve the windows too, and keep a whole device-day in one task
+        hours = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour"))
+        hour = F.floor(day_micros / F.lit(_DAY_MICROS // 24)).cast("int")
+        joined = kept.withColumn("_hour", hour).join(hours, ["Topic", "Date", "_hour"], "left").drop("_hour")
     piece = F.floor(day_micros * F.col("_slices") / F.lit(_DAY_MICROS)).cast("int")
     return (
         joined.withColumn("_slice", F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(piece)).drop("_slices"),
@@ -269,8 +281,13 @@ def sample_gaps(ctx: DataFrame) -> DataFrame:
     )
 
 
-def cap_gaps(df: DataFrame, interval: float | Column, tolerance: float = 1.3) -> DataFrame:
-    """``dt_s``: the interval where ``gap_s > tolerance * interval``, else gap_s."""
+def cap_gaps(df: DataFrame, interval: float | Column | None, tolerance: float = 1.3) -> DataFrame:
+    """``dt_s``: the interval where ``gap_s > tolerance * interval``, else gap_s.
+
+    An empty batch has no interval (None) and no rows to cap.
+    """
+    if interval is None:
+        return df.withColumn("dt_s", F.col("gap_s"))
     iv = interval if isinstance(interval, Column) else F.lit(float(interval))
     limit = iv * F.lit(float(tolerance)) if isinstance(interval, Column) else F.lit(float(tolerance) * float(interval))
     return df.withColumn("dt_s", F.when(F.col("gap_s") > limit, iv).otherwise(F.col("gap_s")))

@@ -216,7 +216,7 @@ def outage_gaps_report(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps long enough to count as outages, with the previous sample time."""
     kept, ctx = _context(spark, folder, counters=False)
     interval = batch_interval(kept, ctx, PARAMS)
-    limit = PARAMS.gap_tolerance * interval
+    limit = PARAMS.gap_tolerance * (interval or 0.0)
     return ctx.where(F.col("gap_s") > F.lit(limit)).select("seq", "Topic", "createdAt", "prev_at", "gap_s")
 
 

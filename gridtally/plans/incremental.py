@@ -14,11 +14,13 @@ One run:
 6. Upserts the merged rows by key, rewriting only the touched partitions.
 7. Appends the run log row last; it carries the next resume point.
 
-Retry safety: the stage folder is named after the resume point.  Until a
-run's log row is written, a rerun with the same resume point reuses the
-staged merged rows instead of merging again, so energy is never added
-twice; the upsert replaces rows by key and is itself repeatable.  A failed
-upsert appends a failure row (the resume point does not move) and raises.
+Retry safety: before its upsert, a run notes in a journal beside the totals
+table which partitions it will touch and what they hold.  Every run, whatever
+its family or window, first undoes the upserts of runs that stopped before
+their success was logged, and then computes its own window afresh.  So energy
+is never added twice, and a retry never brings back an old state of rows that
+others wrote since.  A failed upsert appends a failure row (the resume point
+does not move) and raises.
 The job assumes one writer per totals table.
 """
 
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -49,8 +52,16 @@ from gridtally.sources.schemas import (
     RUN_LOG_SCHEMA,
     TELEMETRY_FIELDS,
 )
-from gridtally.sources.tables import append_run_log, exists, is_complete
-from gridtally.sources.totals_store import create_totals_table, read_totals_table, stored_for_keys, upsert_totals
+from gridtally.sources.tables import append_run_log, exists
+from gridtally.sources.totals_store import (
+    close_run,
+    create_totals_table,
+    open_run,
+    read_totals_table,
+    settle_runs,
+    stored_for_keys,
+    upsert_totals,
+)
 
 Hook = Callable[[], None]
 
@@ -93,20 +104,6 @@ def current_resume_point(
     return utc(resume_point(log, run_date, tz, LOG_TYPE).first()["resume_at"])
 
 
-def _micros(ts: _dt.datetime) -> int:
-    return (utc(ts) - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
-
-
-def _stage_folder(spark: SparkSession, work: str, prefix: str, lo: _dt.datetime) -> str:
-    # Named after the resume point only: an unfinished attempt is picked up
-    # again by the next run from the same point, whatever its upper bound.
-    base = f"{work.rstrip('/')}/runs/{prefix}-{_micros(lo)}"
-    attempt = 0
-    while is_complete(spark, f"{base}-{attempt}/committed"):
-        attempt += 1
-    return f"{base}-{attempt}"
-
-
 def run_log_row(summary: dict, status: str, error: str | None, run_time: float, now: _dt.datetime) -> dict:
     """The audit row of one run.
 
@@ -172,35 +169,33 @@ def incremental_run(
         _, hi = day_bounds(run_date, params.tz)
     else:
         lo, hi = utc(window[0]), utc(window[1])
-    stage = _stage_folder(spark, work, prefix, lo)
-    merged_path, summary_path, batch_path = f"{stage}/merged", f"{stage}/summary", f"{stage}/batch"
-
-    if is_complete(spark, summary_path):
-        summary = spark.read.parquet(summary_path).first().asDict()
-        hi = summary["upper"]
-    else:
-        fields = [c for c in TELEMETRY_FIELDS if c in samples.columns]
-        fetched = filter_time_range(filter_prefix(select_fields(samples, fields), prefix), lo, hi)
-        fetched.write.mode("overwrite").parquet(batch_path)
-        batch = spark.read.parquet(batch_path)
-        ext = batch_extent(batch).first()
-        summary = {"rows": int(ext["rows"]), "first_at": ext["first_at"], "last_at": ext["last_at"], "upper": hi}
-        if summary["rows"] <= 1:
-            return RunResult("empty", None, None, lo, hi)
-        # the new totals are staged once: both the key lookup and the merge
-        # read them, and neither should recompute the daily energy plan
-        new_totals_for(batch, now, key_suffix, params).write.mode("overwrite").parquet(f"{stage}/new")
-        new = spark.read.parquet(f"{stage}/new")
-        old = filter_equals(stored_for_keys(spark, totals_path, new), type=TOTALS_TYPE)
-        matched = not old.isEmpty()
-        merge_additive(old, new, "key").select(*MERGED_TOTALS_COLUMNS).write.mode("overwrite").parquet(merged_path)
-        written = spark.read.parquet(merged_path).count()
-        summary.update(written=written, columns=len(MERGED_TOTALS_COLUMNS) if matched else len(NEW_TOTALS_COLUMNS))
-        spark.createDataFrame([summary]).write.mode("overwrite").parquet(summary_path)
-
+    # every run computes its window afresh, after undoing runs that broke off
+    settle_runs(spark, totals_path, read_run_log(spark, log_path))
+    stage = f"{work.rstrip('/')}/runs/{prefix}-{uuid.uuid4().hex}"
+    merged_path, batch_path = f"{stage}/merged", f"{stage}/batch"
+
+    fields = [c for c in TELEMETRY_FIELDS if c in samples.columns]
+    fetched = filter_time_range(filter_prefix(select_fields(samples, fields), prefix), lo, hi)
+    fetched.write.parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    ext = batch_extent(batch).first()
+    summary = {"rows": int(ext["rows"]), "first_at": ext["first_at"], "last_at": ext["last_at"], "upper": hi}
+    if summary["rows"] <= 1:
+        return RunResult("empty", None, None, lo, hi)
+    # the new totals are staged once: both the key lookup and the merge
+    # read them, and neither should recompute the daily energy plan
+    new_totals_for(batch, now, key_suffix, params).write.parquet(f"{stage}/new")
+    new = spark.read.parquet(f"{stage}/new")
+    old = filter_equals(stored_for_keys(spark, totals_path, new), type=TOTALS_TYPE)
+    matched = not old.isEmpty()
+    merge_additive(old, new, "key").select(*MERGED_TOTALS_COLUMNS).write.parquet(merged_path)
     merged = spark.read.parquet(merged_path).select(*MERGED_TOTALS_COLUMNS)
+    summary.update(written=merged.count(), columns=len(MERGED_TOTALS_COLUMNS) if matched else len(NEW_TOTALS_COLUMNS))
+
     elapsed = (lambda: run_time if run_time is not None else (time.monotonic() - started) / 60.0)
+    entry = None
     if summary["written"] > 0:
+        entry = open_run(merged, totals_path, {"starttime": summary["first_at"], "endtime": summary["last_at"], "insert_datetime": utc(now)})
         try:
             if "before_upsert" in hooks:
                 hooks["before_upsert"]()
@@ -213,7 +208,8 @@ def incremental_run(
             hooks["after_upsert"]()
     row = run_log_row(summary, STATUS_SUCCESS, None, elapsed(), now)
     _append_log(spark, log_path, row, params.tz)
-    spark.range(0).write.mode("overwrite").parquet(f"{stage}/committed")
+    if entry:
+        close_run(spark, entry)
     return RunResult(STATUS_SUCCESS, merged, row, lo, hi)
 
 

@@ -7,6 +7,8 @@ and rewrites only the partitions its keys touch.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -85,16 +87,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none when it is missing."""
+    fs, p = _jvm_fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared scratch folder of the session: ``spark.checkpoint.dir``.
 
-    The checkpoint folder a cluster names is visible to every executor.  A
-    session without one gets a folder under the system temporary directory,
-    which is only right in local mode.
+    The checkpoint folder a cluster names is visible to every executor.  In
+    local mode, a session without one gets a folder under the system temporary
+    directory; on a cluster, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
         root = tempfile.mkdtemp(prefix="gridtally-")
         spark.sparkContext.setCheckpointDir(root)

@@ -10,12 +10,15 @@ stays exact even for rows whose ``Date`` column disagrees with their key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from gridtally.settings import STATUS_SUCCESS
 from gridtally.sources.schemas import TOTALS_SCHEMA
-from gridtally.sources.tables import exists, upsert_by_key
+from gridtally.sources.tables import child_names, exists, is_complete, upsert_by_key
 
 PARTITION = "key_date"
 TABLE_SCHEMA = StructType(list(TOTALS_SCHEMA.fields) + [StructField(PARTITION, DateType())])
@@ -65,3 +68,54 @@ def upsert_totals(new: DataFrame, path: str, stage: str) -> DataFrame:
     """Replaces stored rows by key or inserts them; returns the keys written."""
     rows = new.select(*_COLUMNS).withColumn(PARTITION, key_date())
     return upsert_by_key(rows, path, TABLE_SCHEMA, stage, "key", PARTITION)
+
+
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}_runs"
+
+
+def open_run(new: DataFrame, path: str, log_row: dict) -> str:
+    """Notes in the table's journal that a run is about to upsert ``new``.
+
+    The entry holds the partitions that the upsert will touch, as they are,
+    and the values that identify the run's log row.  Returns its name.
+    """
+    spark, entry = new.sparkSession, f"{_journal(path)}/{uuid.uuid4().hex}"
+    dates = new.select(key_date().alias(PARTITION)).distinct()
+    if exists(spark, path):
+        table = spark.read.schema(TABLE_SCHEMA).parquet(path)
+        wanted = [r[0] for r in dates.collect()]
+        touched = F.col(PARTITION).isin([d for d in wanted if d is not None])
+        table.where(touched | F.col(PARTITION).isNull() if None in wanted else touched).write.parquet(f"{entry}/rows")
+    dates.write.parquet(f"{entry}/dates")
+    spark.createDataFrame([log_row], "starttime timestamp, endtime timestamp, insert_datetime timestamp").write.parquet(f"{entry}/open")
+    return entry
+
+
+def close_run(spark: SparkSession, entry: str) -> None:
+    """Marks a journal entry as settled."""
+    spark.range(0).write.mode("overwrite").parquet(f"{entry}/closed")
+
+
+def settle_runs(spark: SparkSession, path: str, log: DataFrame) -> int:
+    """Undoes the upserts of runs that stopped before they were logged as a success.
+
+    The partitions such a run touched get the rows back that they had before
+    it.  Call it before any other write to the table; returns how many runs
+    were undone.
+    """
+    undone = 0
+    for name in child_names(spark, _journal(path)):
+        entry = f"{_journal(path)}/{name}"
+        if not is_complete(spark, f"{entry}/open") or is_complete(spark, f"{entry}/closed"):
+            continue
+        row = spark.read.parquet(f"{entry}/open").alias("run")
+        same = [F.col(f"run.{c}").eqNullSafe(F.col(f"log.{c}")) for c in ("starttime", "endtime", "insert_datetime")]
+        if log.where(F.col("status") == STATUS_SUCCESS).alias("log").join(row, same).isEmpty():
+            rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{entry}/rows") if exists(spark, f"{entry}/rows") else spark.createDataFrame([], TABLE_SCHEMA)
+            for (day,) in spark.read.parquet(f"{entry}/dates").collect():
+                part = f"{path.rstrip('/')}/{PARTITION}={day or '__HIVE_DEFAULT_PARTITION__'}"
+                rows.where(F.col(PARTITION).eqNullSafe(F.lit(day))).drop(PARTITION).write.mode("overwrite").parquet(part)
+            undone += 1
+        close_run(spark, entry)
+    return undone

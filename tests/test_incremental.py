@@ -118,3 +118,36 @@ def test_failed_upsert_logs_and_raises(spark, scratch):
     assert [r["status"] for r in rows] == ["failure"] and "refused" in rows[0]["error"]
     assert read_totals_table(spark, totals).count() == 0
     assert current_resume_point(spark, log, DAY, "Asia/Kolkata") == before
+
+
+def test_broken_off_run_leaves_other_families_alone(spark, scratch):
+    samples = _two_devices(spark)
+    totals, log = _store(spark, scratch)
+
+    def stop():
+        raise KeyboardInterrupt("stopped after the upsert")
+
+    with pytest.raises(KeyboardInterrupt):
+        _run(spark, samples, totals, log, scratch, prefix="INVA", hooks={"after_upsert": stop})
+    window = (local(DAY, "00:00"), local(DAY, "23:59"))
+    _run(spark, samples, totals, log, scratch, prefix="INVB", window=window, now=NOW + dt.timedelta(minutes=1))
+    assert set(_totals(spark, totals)) == {"INVB"}
+    _run(spark, samples, totals, log, scratch, prefix="INVA", window=window, now=NOW + dt.timedelta(minutes=2))
+    got = _totals(spark, totals)
+    assert got["INVA"] == pytest.approx((0.3, 0.375)) and got["INVB"] == pytest.approx((0.3, 0.375))
+
+
+def test_retry_computes_the_window_it_is_given(spark, scratch):
+    samples = _two_devices(spark)
+    totals, log = _store(spark, scratch)
+    start = local(DAY, "00:00")
+
+    def refuse():
+        raise OSError("refused")
+
+    with pytest.raises(OSError):
+        _run(spark, samples, totals, log, scratch, window=(start, local(DAY, "10:06")), hooks={"before_upsert": refuse})
+    _run(spark, samples, totals, log, scratch, window=(start, local(DAY, "23:59")), now=NOW + dt.timedelta(minutes=1))
+    clean_totals, clean_log = _store(spark, scratch + "/clean")
+    _run(spark, samples, clean_totals, clean_log, scratch, window=(start, local(DAY, "23:59")))
+    assert _totals(spark, totals) == _totals(spark, clean_totals)

@@ -81,3 +81,24 @@ def test_stream_totals_equal_runs_per_micro_batch(spark, scratch):
     )
     late = spark.read.parquet(f"{scratch}/late").collect()
     assert [(r["Topic"], r["createdAt"]) for r in late] == [("INV0", local(DAY, "06:01").astimezone(dt.timezone.utc).replace(tzinfo=None))]
+
+
+def test_stream_totals_keep_rows_of_a_later_day_for_the_next_batch(spark, scratch):
+    from gridtally.plans.incremental import create_totals_table, read_totals_table
+    from gridtally.sources.schemas import RUN_LOG_SCHEMA, TOTALS_SCHEMA
+    from gridtally.streaming.totals import start_stream_totals
+
+    totals, log, source = f"{scratch}/totals", f"{scratch}/log", f"{scratch}/source"
+    create_totals_table(spark.createDataFrame([], TOTALS_SCHEMA), totals)
+    spark.createDataFrame([], RUN_LOG_SCHEMA).write.parquet(log)
+    after = DAY + dt.timedelta(days=1)
+    # a device whose clock runs ahead stamps two rows with the next day
+    early = [("INV9", local(after, f"10:0{5 * i}"), 1200.0, 1.0 + i, 0.0, 0.0) for i in range(2)]
+    first = samples_frame(spark, _rows(0, 10) + early).withColumn("ingestedAt", F.lit(local(DAY, "12:00")))
+    last = samples_frame(spark, [("INV8", local(after, f"11:0{5 * i}"), 1200.0, 1.0, 0.0, 0.0) for i in range(2)])
+    last = last.withColumn("ingestedAt", F.lit(local(after, "12:00")))
+    for part in (first, last):
+        part.coalesce(1).write.mode("append").parquet(source)
+        start_stream_totals(spark, source, totals, log, f"{scratch}/late", f"{scratch}/work", f"{scratch}/cp", "INV", "qx").awaitTermination()
+    days = {r["Topic"]: r["Date"] for r in read_totals_table(spark, totals).collect()}
+    assert days["INV9"] == after and days["INV8"] == after and days["INV0"] == DAY
