@@ -65,7 +65,7 @@ def _best(k: int, scale: float):
         width = len(flat.flatten()) // table.num_rows
         vectors = np.floor(scale * flat.flatten().to_numpy().astype(np.float64)).reshape(-1, width)
         ask = table["asks"].to_numpy()
-        ids, rows = table["id"].to_pandas().to_numpy(object), table["row"].to_numpy()
+        ids, rows = np.array(table["id"].to_pylist(), object), table["row"].to_numpy()
         queries, vectors = vectors[ask], vectors[~ask]
         most = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * width
         if not len(queries) or not len(vectors):
