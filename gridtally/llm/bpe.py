@@ -109,12 +109,11 @@ class Transducer:
         """Yields the ids of a word's tokens, two bytes each, as soon as they are final."""
         word += self.end
         codes, apart, lookahead, n = self.codes, self.apart, self.lookahead, len(word)
-        before = ""  # the last token emitted
-        start, last = 0, []  # last[k]: the token that ends at start + k + 1
+        start, last = 0, [""]  # last[k]: the token that ends at start + k
         for i in range(1, n + 1):
             for j in range(i - 1, max(start, i - lookahead) - 1, -1):
                 token = word[j:i]
-                if token in codes and apart[last[j - start - 1] if j > start else before, token]:
+                if token in codes and apart[last[j - start], token]:
                     last.append(token)
                     break
             else:
@@ -124,15 +123,15 @@ class Transducer:
                 while len(ends) > 1:  # back to the end that all possible continuations share
                     top = max(ends)
                     ends.discard(top)
-                    ends.add(top - len(last[top - start - 1]))
+                    ends.add(top - len(last[top - start]))
                 at = stable = ends.pop()
                 out = []
                 while at > start:
-                    out.append(last[at - start - 1])
+                    out.append(last[at - start])
                     at -= len(out[-1])
                 if out:
                     yield b"".join([codes[t] for t in reversed(out)])
-                    before, last, start = out[0], last[stable - start :], stable
+                    last, start = last[stable - start :], stable
 
     def _chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isprintable():  # such letters stand for themselves
