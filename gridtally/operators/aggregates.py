@@ -82,6 +82,7 @@ def merge_additive(
     key: str = "key",
     never_summed: Sequence[str] = ("id",),
     order: Sequence[str] = ("insert_datetime", "id"),
+    only_new: bool = False,
 ) -> DataFrame:
     """Folds old and new rows of the same key into one row per key.
 
@@ -89,7 +90,8 @@ def merge_additive(
     null gives 0).  Every other column takes its first non-null value, old
     rows first in ``order``, new rows last.  One ``groupBy(key)``; no
     ordering of the groups is assumed, the first value is picked with
-    ``min_by`` over an explicit rank.
+    ``min_by`` over an explicit rank.  With ``only_new``, keys without a new
+    row are left out, so ``old`` can be the whole stored table.
     """
     both = union_by_name(old, new, "_origin")
     rank_fields = [F.col("_origin")] + [F.col(c) for c in order if c in both.columns]
@@ -103,7 +105,8 @@ def merge_additive(
             aggs.append(F.coalesce(F.sum(name), F.lit(0).cast(f.dataType)).alias(name))
         else:
             aggs.append(F.min_by(F.col(name), F.when(F.col(name).isNotNull(), rank)).alias(name))
-    return both.groupBy(key).agg(*aggs)
+    merged = both.groupBy(key).agg(*aggs, F.max("_origin").alias("_newest"))
+    return (merged.where(F.col("_newest") == 1) if only_new else merged).drop("_newest")
 
 
 def exact_median(
@@ -111,7 +114,7 @@ def exact_median(
     groups: Sequence[str],
     value: str,
     out: str = "median",
-    band: float = 0.002,
+    band: float = 0.0002,
     accuracy: int = 100_000,
     materialize: bool = True,
 ) -> DataFrame:
@@ -124,8 +127,9 @@ def exact_median(
     2. Exact counts below and inside the bracket (partial aggregation).
     3. Only the values inside the bracket, as distinct values with counts,
        are ordered per group to find the two middle ranks.
-    A group whose bracket misses the middle ranks (the sketch's error is far
-    below ``band``) is computed with Spark's exact ``median`` instead.
+    The sketch's rank error is at most ``1 / accuracy``, and ``band`` is widened
+    to twice that where it is smaller, so the bracket holds the middle ranks.
+    A group for which it did not would fail with an error.
     With ``materialize`` the (group, value) pairs are first written with a
     reliable ``checkpoint`` (``spark.checkpoint.dir``), so that an expensive
     input plan runs once and its lineage is cut.
@@ -141,6 +145,7 @@ def exact_median(
         # the session's checkpoint folder instead of recomputing their plan
         work_root(df.sparkSession)
         base = base.checkpoint(eager=True)
+    band = max(band, 2 / accuracy)
     sketch = base.groupBy(*keyed).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_b"),
@@ -159,15 +164,15 @@ def exact_median(
     ok = (F.col("_k1") >= 0) & (F.col("_k2") < F.col("_in"))
     cand = tagged.where(inside).groupBy(*keyed, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keyed).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_cum", F.sum("_c").over(w)).join(counts.where(ok), keyed)
+    cand = cand.withColumn("_cum", F.sum("_c").over(w)).join(counts.withColumn("_ok", ok), keyed)
     picked = cand.groupBy(*keyed).agg(
+        F.every("_ok").alias("_ok"),
         F.min(F.when(F.col("_cum") > F.col("_k1"), F.col("_v"))).alias("_a"),
         F.min(F.when(F.col("_cum") > F.col("_k2"), F.col("_v"))).alias("_z"),
     )
-    found = picked.select(*keyed, (F.lit(0.5) * F.col("_a") + F.lit(0.5) * F.col("_z")).alias(out))
-    missed = counts.where(~ok).select(*keyed)
-    rest = base.join(missed, keyed, "left_semi").groupBy(*keyed).agg(F.median("_v").alias(out))
-    result = found.unionByName(rest)
+    middle = F.lit(0.5) * F.col("_a") + F.lit(0.5) * F.col("_z")
+    missed = F.raise_error(F.lit("the quantile sketch missed a median: raise accuracy")).cast("double")
+    result = picked.select(*keyed, F.when(F.col("_ok"), middle).otherwise(missed).alias(out))
     if not groups:
         return result.drop("_all")
     return result

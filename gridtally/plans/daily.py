@@ -38,6 +38,7 @@ from gridtally.operators.series import (
 )
 from gridtally.settings import COUNTER_WH_NAMES, EnergyParams
 from gridtally.sources.schemas import TELEMETRY_FIELDS
+from gridtally.sources.tables import work_root
 
 COUNTERS = tuple(wh for _, wh in COUNTER_WH_NAMES)
 ROLLUP_COLUMNS = ("Topic", "Date", "PV_Wh", "OP_Wh", "Grid_to_load_Wh", "PV_to_grid_Wh")
@@ -157,7 +158,9 @@ def batch_intervals(kept: DataFrame, ctx: DataFrame, batch: str, params: EnergyP
     (device, time) order, else of all its gaps.
 
     ``row_number() <= n + 1`` per batch is planned with a group limit before
-    the shuffle, so each task sends at most ``n + 1`` rows per batch.
+    the shuffle, so each task sends at most ``n + 1`` rows per batch.  These
+    medians are computed at once, and the median of all gaps is planned only
+    if a batch needs it.
     """
     n = params.interval_sample
     w = Window.partitionBy(batch).orderBy(F.desc("Topic"), F.desc("createdAt"), F.desc("seq"))
@@ -169,8 +172,11 @@ def batch_intervals(kept: DataFrame, ctx: DataFrame, batch: str, params: EnergyP
     gaps = top.withColumn("gap_s", F.coalesce((us - F.lag(us).over(wt)) / F.lit(1e6), F.lit(0.0))).where(
         F.col("_pos") <= n
     )
-    last = gaps.groupBy(batch).agg(F.median("gap_s").alias("_m"))
+    work_root(kept.sparkSession)
+    last = gaps.groupBy(batch).agg(F.median("gap_s").alias("_m")).checkpoint(eager=True)
     needed = last.where(F.col("_m").isNull() | (F.col("_m") <= 0)).select(batch)
+    if needed.isEmpty():
+        return last.withColumnRenamed("_m", "interval_s")
     fallback = exact_median(
         ctx.select(batch, "gap_s").join(F.broadcast(needed), batch, "left_semi"),
         [batch],
@@ -222,9 +228,9 @@ def family_daily_energy(samples: DataFrame, prefixes, params: EnergyParams = Ene
     interval, exactly as the daily energy job run once per family.
     """
     fields = [c for c in TELEMETRY_FIELDS if c in samples.columns]
-    family = None
-    for p in prefixes:
+    family, known = F.lit(None).cast("string"), F.lit(False)
+    for p in reversed(prefixes):
         hit = F.col("Topic").startswith(p)
-        family = F.when(hit, F.lit(p)) if family is None else family.when(hit, F.lit(p))
-    rows = select_fields(samples, fields).withColumn("family", family).where(F.col("family").isNotNull())
+        family, known = F.when(hit, F.lit(p)).otherwise(family), hit | known
+    rows = select_fields(samples, fields).where(known).withColumn("family", family)
     return daily_energy_batched(rows, "family", params)

@@ -21,7 +21,6 @@ from gridtally.functions.times import (
     local_date_hour,
     local_wall_clock,
     utc,
-    utc_wall_clock,
 )
 from gridtally.operators.aggregates import (
     batch_extent,
@@ -92,8 +91,9 @@ def project_telemetry_fields_report(spark: SparkSession, folder: str) -> DataFra
 def singleton_batch_guard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-device batches of one UTC day; a batch of exactly one row is emptied."""
     s = filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX)
-    day = F.to_date(utc_wall_clock("createdAt"))
-    batches = s.where(day == F.lit(_dt.date(2026, 3, 10))).select(F.col("Topic").alias("batch"), "seq", "createdAt")
+    start = _dt.datetime(2026, 3, 10, tzinfo=UTC)
+    day = (F.col("createdAt") >= F.lit(start)) & (F.col("createdAt") < F.lit(start + _dt.timedelta(days=1)))
+    batches = s.where(day).select(F.col("Topic").alias("batch"), "seq", "createdAt")
     return drop_singleton_batch(batches, ["batch"])
 
 
@@ -246,8 +246,11 @@ def run_log_record_report(spark: SparkSession, folder: str) -> DataFrame:
     devices with a daylight sample that day, so the totals themselves are
     not computed.
     """
-    s = local_date_hour(filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX).select("Topic", "createdAt"))
-    s = s.where(F.col("Date").between(F.lit(_dt.date(2026, 3, 7)), F.lit(_dt.date(2026, 3, 10))))
+    s = filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX).select("Topic", "createdAt")
+    first, last = _dt.date(2026, 3, 7), _dt.date(2026, 3, 10)
+    # the range of instants reaches the scan; the local date then decides
+    s = filter_time_range(s, day_bounds(first, BUSINESS_TZ)[0], day_bounds(last + _dt.timedelta(days=1), BUSINESS_TZ)[1])
+    s = local_date_hour(s).where(F.col("Date").between(F.lit(first), F.lit(last)))
     day = (F.col("hour") >= PARAMS.first_hour) & (F.col("hour") < PARAMS.end_hour)
     per_device = s.groupBy("Date", "Topic").agg(
         F.min("createdAt").alias("_first"), F.max("createdAt").alias("_last"), F.max(day.cast("int")).alias("_kept")
@@ -324,9 +327,8 @@ def union_old_new_totals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_additive_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stored and new totals of the same key folded into one row per key."""
-    new = new_totals(spark, folder)
-    old = _stored_for(spark, folder, new)
-    merged = merge_additive(old, new, "key")
+    stored = filter_equals(fleet.totals(spark, folder), type=TOTALS_TYPE).where(F.col("key").isNotNull())
+    merged = merge_additive(stored, new_totals(spark, folder), "key", only_new=True)
     return merged.select(*[f.name for f in TOTALS_SCHEMA.fields])
 
 

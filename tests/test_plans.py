@@ -36,3 +36,13 @@ def test_totals_lookup_prunes_partitions(spark, data_dir, scratch):
     pruning = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "key_date" in pruning and "2026-03-04" in pruning
     assert df.where(F.col("key") != "QXOG0000000001_2026-03-04_solar_qx").count() == 0
+
+
+def test_family_batches_push_their_prefixes(spark, data_dir):
+    from gridtally.plans.daily import family_daily_energy
+
+    plan = _plan(family_daily_energy(fleet.samples(spark, os.path.join(data_dir, "sf0.01")), ("QXOG", "QXHY")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert 0 < len(scans) <= 4
+    for line in scans:
+        assert "StringStartsWith(Topic,QXOG)" in line and "StringStartsWith(Topic,QXHY)" in line
