@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.work import saved, text_key
@@ -67,25 +67,37 @@ def candidates(docs: DataFrame, words: frozenset[str], doc_id: str = "doc_id", t
     return own.mapInArrow(run, "doc_id long, text_key long, start long, length long, value string, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
+def credential_format() -> Column:
+    """Whether the format of a candidate alone shows that it is a credential."""
+    value = F.col("value")
+    secret = value.rlike(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{20,}|sk-[0-9A-Za-z]{32,})$")
+    return secret | (value.rlike(r"^[0-9a-fA-F]{16,}$") & value.rlike("[a-fA-F]") & (F.col("speaking") > 0) & (F.col("assigned") > 0))
+
+
 def label_by_format(found: DataFrame) -> DataFrame:
     """Labels the candidates whose format alone settles the matter: 1 a credential, 0 harmless."""
     value = F.col("value")
-    secret = value.rlike(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{20,}|sk-[0-9A-Za-z]{32,})$")
-    secret = secret | (value.rlike(r"^[0-9a-fA-F]{16,}$") & value.rlike("[a-fA-F]") & (F.col("speaking") > 0) & (F.col("assigned") > 0))
     harmless = value.rlike(r"^[0-9._/+-]+$") | value.rlike(r"^[^@]+@[^@]+\.[A-Za-z]+$") | value.rlike(r"^(www\.|//|[a-z-]+(\.[a-z0-9-]+)+/)")
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
+    return found.withColumn("label", F.when(credential_format(), 1.0).when(harmless, 0.0)).where("label is not null")
 
 
 def train_forest(labelled: DataFrame, at_most: int = 20_000, trees: int = 30, depth: int = 6) -> PipelineModel | None:
-    """Fits the forest on labelled candidates: all, or ``at_most`` picked by the hash of their value.
+    """Fits the forest on labelled candidates: of each class all, or ``at_most`` picked by the hash of their value.
 
-    None when they are all of one class.
+    Picked rows weigh as much as their whole class, so scores remain
+    probabilities.  None when all candidates are of one class.
     """
-    rows = saved(labelled.orderBy(F.xxhash64("value", "text_key", "start")).limit(at_most).select("label", *FEATURES), "labelled")
-    if rows.agg(F.count_distinct("label")).first()[0] < 2:
+    sizes = {r.label: r["count"] for r in labelled.where("label in (0, 1)").groupBy(F.col("label").cast("int").alias("label")).count().collect()}
+    if len(sizes) < 2:
         return None
+    order = F.xxhash64("value", "text_key", "start")
+    harmless, secret = (
+        labelled.where(F.col("label") == k).orderBy(order).limit(at_most).select(F.col("label").cast("double").alias("label"), F.lit(max(1.0, sizes[k] / at_most)).alias("weight"), *FEATURES)
+        for k in (0, 1)
+    )
+    rows = saved(harmless.union(secret), "labelled")
     shape = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
+    forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7)
     return PipelineModel([shape, forest.fit(shape.transform(rows))])
 
 
@@ -97,11 +109,12 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     values label the candidates themselves.  Returns doc_id, text_key, start
     and length (in characters), score, and secret (a score of 0.5 or more).
     Repeated rows have findings each; null and empty texts have none.  When
-    nothing tells the classes apart, every score is 1.
+    all labels are of one class, known formats of credentials score 1 and all
+    else 0.
     """
     found = saved(candidates(docs, common_words(docs, text=text), doc_id, text), "candidates")
     model = train_forest(label_by_format(found) if labelled is None else labelled)
-    scored = found.withColumn("score", F.lit(1.0)) if model is None else model.transform(found).withColumn("score", vector_to_array("probability")[1])
+    scored = found.withColumn("score", credential_format().cast("double")) if model is None else model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "text_key", "start", "length", "score", (F.col("score") >= 0.5).alias("secret"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.following import with_following
 from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.quality import quality_score, train_quality
-from gridtally.llm.secrets import redact_secrets
+from gridtally.llm.secrets import FEATURES, redact_secrets, train_forest
 from gridtally.llm.url_filter import judge_urls
 from gridtally.llm.vector_search import top_products
 from tests.llm.texts import SCHEMA, odd_docs, odd_rows, ordered
@@ -66,6 +66,22 @@ def test_secrets_are_hidden(spark):
     assert {(50, None), (51, ""), (1, "no secret")} <= got and len(got) == 43
 
 
+def test_texts_without_secrets_stay(spark):
+    rows = [(k, f"write to mail{k}@host7.example.com or 10.20.{k}.40, call 0049-170-55501{k}") for k in range(10, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert ordered(redact_secrets(docs).collect()) == ordered(rows)
+
+
+def test_forest_learns_from_rare_secrets(spark):
+    found = spark.range(3000).select(
+        F.when(F.col("id") % 1000 == 0, 1.0).otherwise(0.0).alias("label"), F.col("id").cast("string").alias("value"), F.lit(1).alias("text_key"), F.lit(0).alias("start"),
+        *[(F.col("id") % 1000 == 0).cast("double").alias(f) for f in FEATURES],
+    )
+    model = train_forest(found, at_most=50)
+    assert model is not None
+    assert {r.label for r in model.transform(found).where("prediction = 1").select("label").collect()} == {1.0}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Example.net/en/1?x", "https://b.example.net/de/2#y", "x://example.com/de/", "http://example.com/de", "nothing", None, "http://c.org/fr/a?b", "http://host", "http://notexample.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
