@@ -141,19 +141,19 @@ def _repeated(length: int):
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text", crowded: int = 5000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text", crowded: int = 5000) -> DataFrame:
     """Where texts hold strings of ``length`` bytes that also start elsewhere in the corpus.
 
     Returns one row per text that has any: text_key and spans, a list of
     (start, starts): each of so many strings from there on is repeated.
     Copies of a text repeat each other as a whole.
     """
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_key(F.col(text)).alias("text_key")).where(F.octet_length("text") >= length)
-    texts = own.groupBy("text_key").agg(F.min("doc_id").alias("low"), F.count("*").alias("copies"), F.first(F.octet_length("text")).cast("long").alias("bytes"))
-    texts = saved(texts, "repeat-texts")
-    copied = texts.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("start"), (F.col("bytes") - length + 1).alias("starts"))
+    own = docs.select(F.col(text).alias("text"), text_key(F.col(text)).alias("text_key")).where(F.octet_length("text") >= length)
+    # from here on each different text counts once, however many copies it has
+    texts = saved(own.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "repeat-texts")
+    copied = texts.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("start"), (F.octet_length("text").cast("long") - length + 1).alias("starts"))
 
-    regions = saved(own.select("text_key", "text").mapInArrow(_regions(length), "text_key long, shard long, region long, start long, starts long, again long"), "repeat-regions")
+    regions = saved(texts.select("text_key", "text").mapInArrow(_regions(length), "text_key long, shard long, region long, start long, starts long, again long"), "repeat-regions")
     place = F.struct("text_key", "start")
     shared = regions.groupBy("shard").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.max("again").alias("again")).where("low <> high or again > 0").select("shard")
     met = saved(regions.join(shared, "shard"), "repeat-shards")
@@ -164,9 +164,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
     # one region of each kind, where a shard has several or one may repeat itself
     mixed = kinds.groupBy("shard").agg(F.count("*").alias("regions"), F.max("again").alias("itself")).where("regions > 1 or itself > 0").drop("itself")
     asked = kinds.join(mixed, "shard").groupBy("low.text_key").agg(F.collect_list(F.struct("shard", "low.start", "low.starts", "regions")).alias("asked"))
-    asked = asked.join(texts.select("text_key", "low"), "text_key").withColumnsRenamed({"text_key": "key", "low": "id"})
-    full = own.join(asked, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-    strings = saved(full.select("text_key", "text", "asked").mapInArrow(_strings(length, crowded), "text_key long, shard long, start long, starts long, bytes binary"), "repeat-strings")
+    strings = saved(texts.join(asked, "text_key").select("text_key", "text", "asked").mapInArrow(_strings(length, crowded), "text_key long, shard long, start long, starts long, bytes binary"), "repeat-strings")
     size = strings.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     parts = 1 + size // (2 * SORTED_BYTES)
     sorted_ = strings.where("bytes is not null").repartition(parts, "shard").sortWithinPartitions("shard").mapInArrow(_repeated(length), "text_key long, start long, starts long")
@@ -174,10 +172,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
     twice = alone.groupBy("shard").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high").select("shard")
     hashed = alone.join(twice, "shard").select("text_key", "start", "starts")
     found = copied.union(equal).union(sorted_).union(hashed)
-    return found.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts")).alias("spans"))
+    return found.groupBy("text_key").agg(F.collect_set(F.struct("start", "starts")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text", crowded: int = 5000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", crowded: int = 5000) -> DataFrame:
     """Cuts every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Strings never cross texts, overlapping ones count, and all are judged on
@@ -188,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
     """
     new = ["kept", "n_bytes", "n_removed", "removed"]
     rest = [c for c in docs.columns if c not in new]
-    spans = repeated_spans(docs.select(doc_id, text), length, doc_id, text, crowded).toDF("key of text", "repeated spans")
+    spans = repeated_spans(docs.select(text), length, text, crowded).toDF("key of text", "repeated spans")
     full = docs.select(rest).join(spans, text_key(F.col(text)) == F.col("key of text"), "left").drop("key of text")
     place = rest.index(text)
 

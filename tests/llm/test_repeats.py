@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridtally.llm.repeats import remove_repeats
+from gridtally.llm.repeats import remove_repeats, repeated_spans
 from gridtally.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.texts import SCHEMA, odd_docs, odd_rows, ordered
 
@@ -38,5 +38,17 @@ def test_removal_equals_brute_force(spark, crowded):
     assert all(sum(s.length for s in r.removed) == r.n_removed and r.shard in ("mine", None) for r in cut)
 
 
+def test_spans_do_not_grow_with_copies(spark):
+    pick = random.Random(5)
+    say = lambda n: " ".join("".join(pick.choices("abdeghilmnorst", k=6)) for _ in range(n))
+    passage = say(100)
+    copied, other = f"{say(80)} {passage} {say(80)}", f"{say(90)} {passage}"
+    few, many = (
+        sorted(len(r.spans) for r in repeated_spans(spark.createDataFrame([(k, copied) for k in range(n)] + [(-1, other)], "doc_id long, text string")).collect())
+        for n in (2, 40)
+    )
+    assert len(few) == 2 and few == many
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
