@@ -42,8 +42,10 @@ def template_scores(
     below ``levels`` counts as one segment.  A segment stays as it is if
     ``least_count`` pages and a ``least_share`` of its siblings have it, and
     if the share of good pages below it differs from that of its siblings by
-    more than chance allows (Hoeffding's bound at ``doubt``).  All others are
-    merged into the wildcard ``*``.  The purity of a template is its share of
+    more than chance allows (Hoeffding's bound at ``doubt``).  A labelled
+    segment with unlabelled siblings stays whatever its size, so its labels
+    never count for them.  All others are merged into the wildcard ``*``.  The
+    purity of a template is its share of
     good labels, smoothed by ``weight`` pages of purity ``prior``, so one
     without labels is kept.
     """
@@ -53,12 +55,14 @@ def template_scores(
     for level in range(levels):
         rows = rows.withColumn("part", F.get("path parts", F.lit(level)))
         seen = rows.where("part is not null").groupBy("host", "template", "part").agg(F.count("*").alias("n"), F.count("label").alias("known"), F.coalesce(F.sum("label"), F.lit(0)).alias("good"))
-        seen = saved(seen.where(F.col("n") >= least_count), "url-branches") if level == 0 else seen.where(F.col("n") >= least_count)
+        seen = saved(seen.where("known > 0"), "url-branches") if level == 0 else seen.where("known > 0")
         total = rows.where("part is not null").groupBy("host", "template").agg(F.count("*").alias("all"), F.count("label").alias("all_known"), F.coalesce(F.sum("label"), F.lit(0)).alias("all_good"))
-        both = seen.join(total, ["host", "template"]).where((F.col("n") >= F.col("all") * least_share) & (F.col("known") > 0))
+        both = seen.join(total, ["host", "template"])
+        large = (F.col("n") >= least_count) & (F.col("n") >= F.col("all") * least_share)
         others = F.greatest(F.col("all_known") - F.col("known"), F.lit(1))
         apart = F.abs(F.col("good") / F.col("known") - F.when(F.col("all_known") > F.col("known"), (F.col("all_good") - F.col("good")) / others).otherwise(prior))
-        own = both.where(apart > chance * (1 / F.sqrt("known") + F.when(F.col("all_known") > F.col("known"), 1 / F.sqrt(others)).otherwise(0)))
+        differs = apart > chance * (1 / F.sqrt("known") + F.when(F.col("all_known") > F.col("known"), 1 / F.sqrt(others)).otherwise(0))
+        own = both.where((F.col("all_known") < F.col("all")) | (large & differs))
         rows = rows.join(own.select("host", "template", "part", F.lit(True).alias("stays")), ["host", "template", "part"], "left")
         step = F.when(F.col("stays"), F.concat(F.lit("/"), "part")).when(F.col("part").isNotNull(), "/*").otherwise("")
         rows = rows.withColumn("template", F.concat("template", step)).drop("stays", "part")

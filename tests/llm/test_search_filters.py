@@ -91,3 +91,10 @@ def test_url_rules_and_templates(spark):
         2: ("example.com", "/de/", "example.com/de/", "block"), 3: ("example.com", "/de", None, got[3][3]), 4: ("", "", None, "allow"),
         5: ("", "", None, "allow"), 6: ("c.org", "/fr/a", "org/fr/", "allow"), 7: ("host", "", None, "allow"), 8: ("notexample.com", "/de/", None, "allow"),
     }
+
+
+def test_few_blocked_pages_leave_their_host_alone(spark):
+    urls = [f"http://{host}.example.com/{part}/{k}" for host, n in (("a", 3), ("b", 7)) for part, m in (("de", n), ("it", 400)) for k in range(m)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, ["example.com/de/"], []).groupBy("rule", "verdict").count().collect()
+    assert {tuple(r) for r in got} == {("example.com/de/", "block", 10), (None, "allow", 800)}
