@@ -54,12 +54,25 @@ def likeness(one: Column, other: Column) -> Column:
     return run(one, other)
 
 
+def _across(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of texts that share a band but are in different groups."""
+    entries = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    sizes = entries.groupBy("band", "value", "component").count()
+    main = sizes.groupBy("band", "value").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = entries.join(main.drop("groups"), ["band", "value"])
+    # members of the largest group meet only those outside it
+    x = mixed.where("component <> main").select("band", "value", F.col("set_id").alias("a"), F.col("component").alias("component_a"))
+    y = mixed.select("band", "value", "main", F.col("set_id").alias("b"), F.col("component").alias("component_b"))
+    return x.join(y, ["band", "value"]).where("component_a <> component_b and (component_b = main or a < b)").select("a", "b").distinct()
+
+
 def minhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75, rows: int = 4) -> DataFrame:
     """Groups near duplicates: texts joined on bands of their fingerprints, then compared in full.
 
     Bands are ``rows`` hash values long; two texts of similarity 0.75 share
-    one of the 32 bands but for one time in 100,000.  Within a band, texts are
-    compared with its first and with their neighbours, not all with all.
+    one of the 32 bands but for one time in 100,000.  Texts that share a band
+    are first compared with its first one and with their neighbours, then all
+    pairs that are in different groups so far are.
     Returns doc_id and component_id, the smallest doc_id of its group.  Texts
     without words are alone in theirs; a null doc_id stays null.
     """
@@ -73,7 +86,10 @@ def minhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     slices = entries.join(first, ["band", "value"])
     after = F.lag("set_id").over(Window.partitionBy("band", "value", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / 100_000))).orderBy("set_id"))
     pairs = slices.select(F.col("set_id").alias("a"), F.array("b", after).alias("b")).select("a", F.explode("b").alias("b")).where("a <> b").distinct()
-    groups = connected_components(similar_pairs(pairs, texts, size, percent)).withColumnRenamed("node", "set_id")
+    links = saved(similar_pairs(pairs, texts, size, percent), "minhash-links")
+    rest = saved(_across(slices.select("band", "value", "set_id"), saved(connected_components(links), "minhash-groups")), "minhash-pairs")
+    links = saved(links.union(similar_pairs(rest, texts, size, percent)), "minhash-all-links")
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
     named = texts.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
     found = own.select("doc_id", "set_id").join(named.join(lowest, "component").select("set_id", "component_id"), "set_id", "left")

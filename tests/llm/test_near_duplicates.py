@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from gridtally.llm.components import connected_components
@@ -47,6 +49,18 @@ def test_fingerprint_groups_find_the_same(spark):
     assert got == want
 
 
+def test_fingerprint_groups_among_texts_with_a_common_part(spark):
+    # two texts of a pair reach 0.78, all others 0.70
+    pick = random.Random(9)
+    say = lambda n: " ".join("".join(pick.choices("abdeghilmnorst", k=7)) for _ in range(n))
+    common, rows = say(164), []
+    for k in range(0, 400, 2):
+        pair = say(10)
+        rows += [(k, f"{common} {pair} {say(24)}"), (k + 1, f"{common} {pair} {say(24)}")]
+    got = minhash_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(k, k - k % 2) for k in range(400)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(30).select((F.col("id") * 7 % 31).alias("a"), ((F.col("id") + 1) * 7 % 31).alias("b"))
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(31)}
