@@ -52,6 +52,22 @@ def resume_point(
     )
 
 
+def missed_rows(
+    samples: DataFrame, log: DataFrame, run_date: _dt.date, tz: str = BUSINESS_TZ, log_type: str = LOG_TYPE
+) -> DataFrame:
+    """Samples that no incremental run can count any more.
+
+    Their time lies before the resume point, and they arrived after the run
+    that set it was logged.  Both bounds are read first (two one-row
+    aggregates), so that they reach the sample scan as pushed filters.
+    """
+    reached = resume_point(log, run_date, tz, log_type).first()[0]
+    done = successful_runs(log, log_type).where(F.col("endtime") == F.lit(reached)).agg(F.min("insert_datetime")).first()[0]
+    if done is None:
+        return samples.limit(0)
+    return samples.where((F.col("createdAt") < F.lit(reached)) & (F.col("ingestedAt") > F.lit(done)))
+
+
 def batch_extent(batch: DataFrame, ts: str = "createdAt") -> DataFrame:
     """One row: ``rows``, ``first_at`` and ``last_at`` of a batch."""
     return batch.agg(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable, Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,27 @@ def filter_prefix(df: DataFrame, prefix: str, col: str = "Topic") -> DataFrame:
     return df.where(F.col(col).startswith(prefix))
 
 
+#: Longest list of ids that becomes part of a filter; longer ones are joined.
+LISTED_IDS = 1000
+
+
+def select_devices(
+    df: DataFrame, prefix: str | None = None, devices: Iterable[str] | None = None, col: str = "Topic"
+) -> DataFrame:
+    """Keeps the rows of the listed ``devices``, else those of a family ``prefix``, else all with an id.
+
+    Ids must match exactly; their order, repeated ones and unknown ones make no
+    difference.  Null ids always drop out.
+    """
+    if devices is None:
+        return filter_prefix(df, prefix, col) if prefix else df.where(F.col(col).isNotNull())
+    ids = sorted({d for d in devices if d is not None})
+    if len(ids) <= LISTED_IDS:
+        return df.where(F.col(col).isin(ids))
+    listed = df.sparkSession.createDataFrame([(d,) for d in ids], f"`{col}` string")
+    return df.join(listed, col, "left_semi")
+
+
 def filter_time_range(
     df: DataFrame,
     lo: _dt.datetime | Column | None,
@@ -53,6 +75,33 @@ def filter_time_range(
     return df if cond is None else df.where(cond)
 
 
+#: Separate day ranges that become part of a filter; above that, one range covers all.
+DAY_RANGES = 50
+
+
+def filter_local_days(df: DataFrame, dates: Iterable[_dt.date], tz: str = BUSINESS_TZ, ts: str = "createdAt") -> DataFrame:
+    """Keeps rows whose time can lie on one of the local ``dates``.
+
+    Neighbouring dates form one range of instants, and the ranges reach the
+    scan as pushed filters.  With very many ranges, their hull is kept, so
+    filter by the exact date as well.
+    """
+    days = sorted(set(dates))
+    runs = [[d, d] for d in days[:1]]
+    for d in days[1:]:
+        if d - runs[-1][1] == _dt.timedelta(days=1):
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    if len(runs) > DAY_RANGES:
+        runs = [[days[0], days[-1]]]
+    cond = F.lit(False)
+    for first, last in runs:
+        start, end = (_dt.datetime.combine(d, _dt.time(), ZoneInfo(tz)) for d in (first, last + _dt.timedelta(days=1)))
+        cond = cond | ((F.col(ts) >= _literal(start)) & (F.col(ts) < _literal(end)))
+    return df.where(cond)
+
+
 def _literal(value: _dt.datetime) -> Column:
     # A plain Python datetime literal keeps the predicate pushable.  PySpark
     # converts aware values exactly and reads naive ones as process-local

@@ -118,24 +118,27 @@ def last_rows(df: DataFrame, n: int = 100) -> DataFrame:
     return g.where(~earliest).drop("_rn")
 
 
-def last_gaps(df: DataFrame, n: int = 100) -> list[float]:
+def last_gaps(df: DataFrame, n: int = 100, before: DataFrame | None = None) -> list[float]:
     """``gap_s`` of the last ``n`` rows in (Topic, createdAt, seq) order.
 
     Same rows and gaps as :func:`last_rows`, computed from the ``n + 1``
-    collected rows without further Spark jobs.
+    collected rows without further Spark jobs.  ``before`` may hold rows that
+    precede those of ``df``; they only end gaps.
     """
     ordered = df.select("Topic", F.unix_micros("createdAt").alias("us"), "seq").orderBy(
         F.desc("Topic"), F.desc("us"), F.desc("seq")
     )
     rows = ordered.limit(n + 1).collect()
+    after = rows[1:] + [None]
+    first = [r[0] for r, nxt in zip(rows, after) if nxt is None or nxt[0] != r[0]]
+    known = {}
+    if before is not None and first:  # at most n + 1 devices
+        own = before.where(F.col("Topic").isin(first)).groupBy("Topic").agg(F.max(F.unix_micros("createdAt")))
+        known = dict(tuple(r) for r in own.collect())
     gaps = []
-    for i in range(min(n, len(rows))):
-        topic, us, _ = rows[i]
-        nxt = rows[i + 1] if i + 1 < len(rows) else None
-        if nxt is not None and nxt[0] == topic:
-            gaps.append((us - nxt[1]) / 1e6)
-        else:
-            gaps.append(0.0)
+    for (topic, us, _), nxt in list(zip(rows, after))[:n]:
+        previous = nxt[1] if nxt is not None and nxt[0] == topic else known.get(topic, us)
+        gaps.append((us - previous) / 1e6)
     return gaps
 
 

@@ -85,10 +85,12 @@ def energy_context(
     return ctx
 
 
-def last_rows_median(kept: DataFrame, params: EnergyParams = EnergyParams()) -> float | None:
+def last_rows_median(
+    kept: DataFrame, params: EnergyParams = EnergyParams(), before: DataFrame | None = None
+) -> float | None:
     """Exact median of the gaps of the last ``interval_sample`` kept rows in
     (Topic, createdAt, seq) order (one top-n job; None without rows)."""
-    gaps = sorted(last_gaps(kept, params.interval_sample))
+    gaps = sorted(last_gaps(kept, params.interval_sample, before))
     if not gaps:
         return None
     lo, hi = gaps[(len(gaps) - 1) // 2], gaps[len(gaps) // 2]
@@ -96,13 +98,15 @@ def last_rows_median(kept: DataFrame, params: EnergyParams = EnergyParams()) ->
     return lo + (hi - lo) * 0.5
 
 
-def batch_interval(kept: DataFrame, ctx: DataFrame | None, params: EnergyParams = EnergyParams()) -> float | None:
+def batch_interval(
+    kept: DataFrame, ctx: DataFrame | None, params: EnergyParams = EnergyParams(), before: DataFrame | None = None
+) -> float | None:
     """The batch-wide interval as a number (two small actions at most).
 
     The median of the last rows' gaps is computed first; the median of all
     gaps runs only when that is null or not positive.
     """
-    m = last_rows_median(kept, params)
+    m = last_rows_median(kept, params, before)
     if m is not None and m > 0:
         return float(m)
     if ctx is None:
@@ -135,18 +139,28 @@ def daily_energy(
     prefix: str | None,
     params: EnergyParams = EnergyParams(),
     interval: float | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Six daily kWh totals per device and local day.
 
     ``interval`` skips detection when the caller knows the cadence.
+    ``before`` may hold earlier rows of the same devices (the last two of each
+    are enough): gaps, steps and dips then go on from them, but they add no
+    energy themselves.
     Detection runs two small actions (a top-n and, rarely, a median) and the
     split pre-pass one more; the returned frame itself is lazy.
     """
     kept = kept_samples(samples, prefix, params)
-    plan = split_plan(kept, params)
-    ctx = energy_context(kept, params, True, plan)
+    rows = kept
+    if before is not None:
+        before = kept_samples(before, prefix, params)
+        rows = kept.withColumn("_own", F.lit(True)).unionByName(before.withColumn("_own", F.lit(False)))
+    plan = split_plan(rows, params)
+    ctx = energy_context(rows, params, True, plan)
+    if before is not None:
+        ctx = ctx.where("_own").drop("_own")
     if interval is None:
-        interval = batch_interval(kept, ctx, params)
+        interval = batch_interval(kept, ctx, params, before)
     return finish_daily(daily_rollup_wh(ctx, interval, params), params)
 
 

@@ -26,6 +26,7 @@ from gridtally.operators.aggregates import (
     batch_extent,
     lookup_by_keys,
     merge_additive,
+    missed_rows,
     resume_point,
     successful_runs,
     union_by_name,
@@ -205,22 +206,11 @@ def _micros(ts: _dt.datetime) -> int:
 
 
 def late_samples_missed_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples that arrived after a run had moved past their sample time.
-
-    The checkpoint ``c`` and the time ``t`` it was first written are read
-    first (two one-row aggregates), so that both bounds reach the sample
-    scan as pushed filters.
-    """
-    log = fleet.run_log(spark, folder)
-    c = _resume_at(spark, folder)
-    t = successful_runs(log).where(F.col("endtime") == F.lit(c)).agg(F.min("insert_datetime")).first()[0]
+    """Samples that arrived after a run had moved past their sample time."""
     s = filter_prefix(fleet.samples(spark, folder), fleet.ONGRID_PREFIX).select("Topic", "createdAt", "ingestedAt")
-    if t is None:
-        s = s.limit(0)
-    else:
-        s = s.where((F.col("createdAt") < F.lit(c)) & (F.col("ingestedAt") > F.lit(t)))
+    missed = missed_rows(s, fleet.run_log(spark, folder), fleet.REPORT_RUN_DATE)
     delay = (F.unix_micros("ingestedAt") - F.unix_micros("createdAt")) / F.lit(1e6)
-    return s.groupBy("Topic").agg(
+    return missed.groupBy("Topic").agg(
         F.count(F.lit(1)).alias("missed"), F.min("createdAt").alias("first_missed"), F.max(delay).alias("max_delay_s")
     )
 

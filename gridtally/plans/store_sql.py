@@ -189,7 +189,7 @@ TOTALS_RECONCILIATION_SQL = daily_sql(
 )
 
 
-_MERGED_COLUMNS = (
+MERGED_COLUMNS = (
     "Topic, Date, PV_kWh, OP_kWh, Grid_to_load_kWh, PV_to_grid_kWh, PV_to_load_kWh, Total_Load_kWh,"
     " solar_flag, insert_datetime, type, key, id, note"
 )
@@ -236,13 +236,13 @@ def _run_sql(lower: str, select: str) -> str:
     )
 
 
-INCREMENTAL_ENERGY_RUN_SQL = _run_sql(_RESUME, f" SELECT {_MERGED_COLUMNS} FROM merged")
-COLD_START_RUN_SQL = _run_sql(_COLD, f" SELECT {_MERGED_COLUMNS} FROM merged")
-FIXED_WINDOW_RUN_SQL = _run_sql(_WINDOW_LO, f" SELECT {_MERGED_COLUMNS} FROM merged")
+INCREMENTAL_ENERGY_RUN_SQL = _run_sql(_RESUME, f" SELECT {MERGED_COLUMNS} FROM merged")
+COLD_START_RUN_SQL = _run_sql(_COLD, f" SELECT {MERGED_COLUMNS} FROM merged")
+FIXED_WINDOW_RUN_SQL = _run_sql(_WINDOW_LO, f" SELECT {MERGED_COLUMNS} FROM merged")
 RERUN_AFTER_STOP_SQL = _run_sql(
     _RESUME,
-    f" SELECT {_MERGED_COLUMNS} FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM merged)"
-    f" UNION ALL SELECT {_MERGED_COLUMNS} FROM merged",
+    f" SELECT {MERGED_COLUMNS} FROM energy_totals WHERE key IS NULL OR key NOT IN (SELECT key FROM merged)"
+    f" UNION ALL SELECT {MERGED_COLUMNS} FROM merged",
 )
 
 

@@ -1,8 +1,9 @@
 """Reads and writes of folder tables.
 
-Any Spark file source works; Parquet is the tested format.  Keyed tables
-are partitioned by a column that the key determines, so that an upsert reads
-and rewrites only the partitions its keys touch.
+Tables are kept as Parquet unless the caller names another format; JSON is
+tested to keep every value.  Keyed tables are partitioned by a column that the
+key determines, so that an upsert reads and rewrites only the partitions its
+keys touch.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ SAMPLES = "inverter_samples"
 TOTALS = "energy_totals"
 RUN_LOG = "run_log"
 
+# What a text format needs to keep microseconds, whatever the session time zone.
+FORMAT_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"},
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a single-file table ``<folder>/<name>.parquet``."""
@@ -70,6 +76,29 @@ def scan_table(
     return df
 
 
+def read_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """A folder table with its declared schema; no rows when it doesn't exist yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).schema(schema).load(path)
+
+
+def save_folder(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", partition_by: str | None = None) -> None:
+    """Writes a folder table.
+
+    With ``partition_by``, rows are first gathered by that column, so each
+    partition gets few files; Spark splits partitions that are too large for
+    one task.  In mode ``overwrite`` only the partitions of the given rows are
+    replaced.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
+    writer = df.write.format(fmt).mode(mode).options(**FORMAT_OPTIONS.get(fmt, {}))
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.save(path)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,12 +116,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a file or folder that the calling run made itself."""
+    fs, p = _jvm_fs(spark, path)
+    fs.delete(p, True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Writes an empty marker file."""
+    fs, p = _jvm_fs(spark, path)
+    fs.create(p, True).close()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none when it is missing."""
     fs, p = _jvm_fs(spark, path)
     return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def modified_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each file in a folder was last written, in epoch milliseconds of the storage's clock."""
+    fs, p = _jvm_fs(spark, path)
+    return {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(p)} if fs.exists(p) else {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared scratch folder of the session: ``spark.checkpoint.dir``.
 
@@ -123,7 +170,7 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     """
     if df.isEmpty():
         return False
-    writer = df.write.mode("append").format(fmt)
+    writer = df.write.mode("append").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -135,12 +182,26 @@ def append_run_log(log: DataFrame, path: str, tz: str | None = None, fmt: str =
     return append_rows(localize_for_write(log, tz=tz or BUSINESS_TZ), path, fmt)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Writes a new folder table (fails if it exists)."""
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether a partition column has one of the values, null included."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence, fmt: str = "parquet") -> None:
+    """Makes ``rows`` the whole content of the partitions ``values`` of a table.
+
+    ``rows`` must be stored apart from the table and lie in these partitions.
+    A partition for which there are none is emptied.  Doing it again gives the
+    same table.
+    """
+    left = {r[0] for r in rows.select(column).distinct().collect()}
+    if left:
+        save_folder(rows, path, fmt, "overwrite", column)
+    for value in set(values) - left:
+        part = f"{path.rstrip('/')}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if exists(rows.sparkSession, part):
+            save_folder(rows.drop(column).limit(0), part, fmt, "overwrite")
 
 
 def upsert_by_key(
@@ -150,6 +211,7 @@ def upsert_by_key(
     stage: str,
     key: str = "key",
     partition_col: str = "Date",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Replaces stored rows by key or inserts them; other rows stay.
 
@@ -168,28 +230,14 @@ def upsert_by_key(
     ``schema`` describes the stored rows, partition column included.
     """
     spark = new.sparkSession
-    content = f"{stage}/content"
-    keys_path = f"{stage}/keys"
+    content, keys_path = f"{stage}/content", f"{stage}/keys"
+    cols = [f.name for f in schema.fields]
     if not is_complete(spark, content):
         new_keys = new.select(key).where(F.col(key).isNotNull())
-        parts = [r[0] for r in new.select(partition_col).distinct().collect()]
-        cols = [f.name for f in schema.fields]
-        if exists(spark, path):
-            stored = spark.read.schema(schema).parquet(path)
-            cond = F.col(partition_col).isin([p for p in parts if p is not None])
-            if None in parts:
-                cond = cond | F.col(partition_col).isNull()
-            kept = stored.where(cond).join(new_keys, key, "left_anti").select(*cols)
-            out = kept.unionByName(new.select(*cols))
-        else:
-            out = new.select(*cols)
-        out.write.mode("overwrite").partitionBy(partition_col).parquet(content)
         new_keys.write.mode("overwrite").parquet(keys_path)
-    staged = spark.read.schema(schema).parquet(content)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+        parts = [r[0] for r in new.select(partition_col).distinct().collect()]
+        stored = read_folder(spark, path, schema, fmt).where(in_partitions(partition_col, parts))
+        kept = stored.join(new_keys, key, "left_anti").select(*cols)
+        kept.unionByName(new.select(*cols)).write.mode("overwrite").parquet(content)
+    save_folder(spark.read.schema(schema).parquet(content), path, fmt, "overwrite", partition_col)
     return spark.read.parquet(keys_path)

@@ -6,22 +6,40 @@ has no date sit in the null partition.  Because the partition is a function
 of the key, all rows of one key share a partition, so a keyed lookup or
 upsert reads and rewrites only the partitions of the keys it touches, and
 stays exact even for rows whose ``Date`` column disagrees with their key.
+
+Every write of a run goes through a journal beside the table: the partitions
+it is about to touch are noted as they are, and the entry goes once the run
+is logged.  An entry that is still there belongs to a run that broke off; the
+next writer puts its partitions back first.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridtally.settings import STATUS_SUCCESS
-from gridtally.sources.schemas import TOTALS_SCHEMA
-from gridtally.sources.tables import child_names, exists, is_complete, upsert_by_key
+from gridtally.sources.schemas import RUN_LOG_SCHEMA, TOTALS_SCHEMA
+from gridtally.sources.tables import (
+    child_names,
+    exists,
+    in_partitions,
+    is_complete,
+    read_folder,
+    remove_own,
+    replace_partitions,
+    save_folder,
+    touch,
+    upsert_by_key,
+)
 
 PARTITION = "key_date"
 TABLE_SCHEMA = StructType(list(TOTALS_SCHEMA.fields) + [StructField(PARTITION, DateType())])
+OPEN_SCHEMA = "starttime timestamp, endtime timestamp, insert_datetime timestamp, log_path string, log_format string"
 _COLUMNS = [f.name for f in TOTALS_SCHEMA.fields]
 # the date inside a key: the yyyy-MM-dd followed by two more parts at its end
 _KEY_DATE = r"_([0-9]{4}-[0-9]{2}-[0-9]{2})_[^_]*_[^_]*$"
@@ -33,89 +51,116 @@ def key_date(key: str = "key") -> Column:
     return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
 
 
-def create_totals_table(totals: DataFrame, path: str) -> None:
+def create_totals_table(totals: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes existing daily totals as a new totals table."""
-    totals.select(*_COLUMNS).withColumn(PARTITION, key_date()).write.mode("errorifexists").partitionBy(
-        PARTITION
-    ).parquet(path)
+    save_folder(totals.select(*_COLUMNS).withColumn(PARTITION, key_date()), path, fmt, partition_by=PARTITION)
 
 
-def read_totals_table(spark: SparkSession, path: str) -> DataFrame:
+def read_totals_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The totals table in its declared column order (empty when missing)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*_COLUMNS)
+    return read_folder(spark, path, TABLE_SCHEMA, fmt).select(*_COLUMNS)
+
 
+def touched_dates(rows: DataFrame) -> list:
+    """The partitions that the keys of ``rows`` belong to: one small value per day."""
+    return [r[0] for r in rows.select(key_date().alias(PARTITION)).distinct().collect()]
 
-def stored_for_keys(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+
+def stored_for_keys(spark: SparkSession, path: str, keys: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Stored rows whose key is among ``keys`` (a frame with ``key``).
 
     Only the partitions of those keys' dates are read (one small collect of
     distinct dates), then a left semi join picks the rows.
     """
-    if not exists(spark, path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
     wanted = keys.select("key").where(F.col("key").isNotNull())
-    dates = [r[0] for r in wanted.select(key_date().alias("_d")).distinct().collect()]
-    table = spark.read.schema(TABLE_SCHEMA).parquet(path)
-    cond = F.col(PARTITION).isin([d for d in dates if d is not None])
-    if None in dates:
-        cond = cond | F.col(PARTITION).isNull()
-    return table.where(cond).join(wanted, "key", "left_semi").select(*_COLUMNS)
+    table = read_folder(spark, path, TABLE_SCHEMA, fmt).where(in_partitions(PARTITION, touched_dates(wanted)))
+    return table.join(wanted, "key", "left_semi").select(*_COLUMNS)
+
 
+def upsert_rows(new: DataFrame, path: str, stage: str, fmt: str = "parquet") -> DataFrame:
+    """The bare upsert of a run that has noted itself in the journal."""
+    return upsert_by_key(new.select(*_COLUMNS).withColumn(PARTITION, key_date()), path, TABLE_SCHEMA, stage, "key", PARTITION, fmt)
+
+
+def upsert_totals(new: DataFrame, path: str, stage: str, fmt: str = "parquet") -> DataFrame:
+    """Replaces stored rows by key or inserts them; returns the keys written.
+
+    What a run that broke off has left is put back first, so no later run
+    undoes the rows written here.
+    """
+    settle_runs(new.sparkSession, path, fmt)
+    return upsert_rows(new, path, stage, fmt)
 
-def upsert_totals(new: DataFrame, path: str, stage: str) -> DataFrame:
-    """Replaces stored rows by key or inserts them; returns the keys written."""
-    rows = new.select(*_COLUMNS).withColumn(PARTITION, key_date())
-    return upsert_by_key(rows, path, TABLE_SCHEMA, stage, "key", PARTITION)
+
+def replaced_days(spark: SparkSession, path: str, new: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Stored rows of the device-days of ``new``, whatever their key, with their partition."""
+    days = new.select("Topic", "Date")
+    return read_folder(spark, path, TABLE_SCHEMA, fmt).join(days, ["Topic", "Date"], "left_semi").select(*_COLUMNS, PARTITION)
+
+
+def replace_device_days(new: DataFrame, path: str, dates: Sequence, stage: str, fmt: str = "parquet") -> None:
+    """Puts ``new`` in the place of all stored rows of the same Topic and Date.
+
+    ``dates`` are the partitions that hold these rows or will hold the new
+    ones; only they are read and rewritten.  All other rows stay.
+    """
+    spark, days = new.sparkSession, new.select("Topic", "Date")
+    kept = read_folder(spark, path, TABLE_SCHEMA, fmt).where(in_partitions(PARTITION, dates)).join(days, ["Topic", "Date"], "left_anti")
+    columns = [*_COLUMNS, PARTITION]
+    kept.select(*columns).unionByName(new.select(*_COLUMNS).withColumn(PARTITION, key_date())).write.parquet(stage)
+    replace_partitions(spark.read.schema(TABLE_SCHEMA).parquet(stage), path, PARTITION, dates, fmt)
 
 
 def _journal(path: str) -> str:
     return f"{path.rstrip('/')}_runs"
 
 
-def open_run(new: DataFrame, path: str, log_row: dict) -> str:
-    """Notes in the table's journal that a run is about to upsert ``new``.
+def open_run(
+    spark: SparkSession, path: str, dates: Sequence, log_row: dict, log_path: str, fmt: str = "parquet"
+) -> str:
+    """Notes in the table's journal that a run is about to rewrite partitions.
 
-    The entry holds the partitions that the upsert will touch, as they are,
-    and the values that identify the run's log row.  Returns its name.
+    The entry holds the partitions ``dates`` as they are and what identifies
+    the run's row in its log.  Returns its name.
     """
-    spark, entry = new.sparkSession, f"{_journal(path)}/{uuid.uuid4().hex}"
-    dates = new.select(key_date().alias(PARTITION)).distinct()
-    if exists(spark, path):
-        table = spark.read.schema(TABLE_SCHEMA).parquet(path)
-        wanted = [r[0] for r in dates.collect()]
-        touched = F.col(PARTITION).isin([d for d in wanted if d is not None])
-        table.where(touched | F.col(PARTITION).isNull() if None in wanted else touched).write.parquet(f"{entry}/rows")
-    dates.write.parquet(f"{entry}/dates")
-    spark.createDataFrame([log_row], "starttime timestamp, endtime timestamp, insert_datetime timestamp").write.parquet(f"{entry}/open")
+    entry = f"{_journal(path)}/{uuid.uuid4().hex}"
+    read_folder(spark, path, TABLE_SCHEMA, fmt).where(in_partitions(PARTITION, dates)).write.parquet(f"{entry}/rows")
+    spark.createDataFrame([(d,) for d in dates], f"{PARTITION} date").coalesce(1).write.parquet(f"{entry}/dates")
+    row = (log_row["starttime"], log_row["endtime"], log_row["insert_datetime"], log_path, fmt)
+    spark.createDataFrame([row], OPEN_SCHEMA).coalesce(1).write.parquet(f"{entry}/open")
     return entry
 
 
 def close_run(spark: SparkSession, entry: str) -> None:
-    """Marks a journal entry as settled."""
-    spark.range(0).write.mode("overwrite").parquet(f"{entry}/closed")
+    """Removes the journal entry that the calling run has opened."""
+    touch(spark, f"{entry}/closed")
+    for part in ("open", "rows", "dates"):
+        remove_own(spark, f"{entry}/{part}")
+    remove_own(spark, entry)
+
+
+def undo_run(spark: SparkSession, path: str, entry: str, fmt: str = "parquet") -> None:
+    """Gives the partitions of a journal entry the rows back that they had before it."""
+    dates = [r[0] for r in spark.read.parquet(f"{entry}/dates").collect()]
+    replace_partitions(spark.read.schema(TABLE_SCHEMA).parquet(f"{entry}/rows"), path, PARTITION, dates, fmt)
 
 
-def settle_runs(spark: SparkSession, path: str, log: DataFrame) -> int:
-    """Undoes the upserts of runs that stopped before they were logged as a success.
+def settle_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+    """Undoes the writes of runs that stopped before they were logged as a success.
 
-    The partitions such a run touched get the rows back that they had before
-    it.  Call it before any other write to the table; returns how many runs
-    were undone.
+    Call it before any other write to the table; returns how many runs were
+    undone.  Their entries are marked, so that this happens once.
     """
     undone = 0
     for name in child_names(spark, _journal(path)):
         entry = f"{_journal(path)}/{name}"
-        if not is_complete(spark, f"{entry}/open") or is_complete(spark, f"{entry}/closed"):
+        if exists(spark, f"{entry}/closed") or not is_complete(spark, f"{entry}/open"):
             continue
-        row = spark.read.parquet(f"{entry}/open").alias("run")
-        same = [F.col(f"run.{c}").eqNullSafe(F.col(f"log.{c}")) for c in ("starttime", "endtime", "insert_datetime")]
-        if log.where(F.col("status") == STATUS_SUCCESS).alias("log").join(row, same).isEmpty():
-            rows = spark.read.schema(TABLE_SCHEMA).parquet(f"{entry}/rows") if exists(spark, f"{entry}/rows") else spark.createDataFrame([], TABLE_SCHEMA)
-            for (day,) in spark.read.parquet(f"{entry}/dates").collect():
-                part = f"{path.rstrip('/')}/{PARTITION}={day or '__HIVE_DEFAULT_PARTITION__'}"
-                rows.where(F.col(PARTITION).eqNullSafe(F.lit(day))).drop(PARTITION).write.mode("overwrite").parquet(part)
+        run = spark.read.schema(OPEN_SCHEMA).parquet(f"{entry}/open").first()
+        log = read_folder(spark, run["log_path"], RUN_LOG_SCHEMA, run["log_format"]).where(F.col("status") == STATUS_SUCCESS)
+        same = [F.col(c).eqNullSafe(F.lit(run[c])) for c in ("starttime", "endtime", "insert_datetime")]
+        if log.where(same[0] & same[1] & same[2]).isEmpty():
+            undo_run(spark, path, entry, fmt)
             undone += 1
-        close_run(spark, entry)
+        touch(spark, f"{entry}/closed")
     return undone
