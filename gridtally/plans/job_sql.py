@@ -125,3 +125,11 @@ counted AS (SELECT * FROM inverter_samples
 """,
     source="counted",
 )
+
+_NEWEST = "max_by({c}, struct_pack(a := createdAt, b := seq)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+LIVE_DEVICE_STATUS_SQL = f"""
+WITH c AS ({CURATE_SAMPLES_SQL})
+SELECT Topic, max(createdAt) AS last_at, max_by(ingestedAt, struct_pack(a := createdAt, b := seq)) AS last_arrival,
+  {', '.join(_NEWEST.format(c=c) for c in ('PAC', 'CT_POWER', 'PV1_POWER', 'ENERGY_EXP_OUT', 'ENERGY_EXP_IN', 'ENERGY_TODAY_AC', 'status_text'))}
+FROM c WHERE Topic <> '' GROUP BY Topic
+"""
