@@ -21,7 +21,8 @@ from gridtally.functions.times import local_date_hour
 from gridtally.operators.filters import filter_prefix
 from gridtally.settings import BUSINESS_TZ
 from gridtally.sources.schemas import SAMPLES_SCHEMA
-from gridtally.sources.tables import exists, upsert_by_key
+from gridtally.sources.tables import exists
+from gridtally.streaming.upserts import upsert_batch
 
 COUNTS_SCHEMA = StructType(
     [
@@ -65,7 +66,7 @@ def start_device_day_counts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("key", F.concat(F.col("Topic"), F.lit("|"), F.date_format("Date", "yyyy-MM-dd")))
-        upsert_by_key(keyed, out_path, COUNTS_SCHEMA, f"{checkpoint}/upserts/{batch_id}", "key", "Date")
+        upsert_batch(keyed, out_path, COUNTS_SCHEMA, f"{checkpoint}/upserts/{batch_id}", "key", "Date")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{checkpoint}/state")
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

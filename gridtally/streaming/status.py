@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from gridtally.plans.curate import device_id, known_reading
 from gridtally.sources.schemas import READINGS, SAMPLES_SCHEMA
-from gridtally.sources.tables import read_folder, upsert_by_key
+from gridtally.sources.tables import read_folder
+from gridtally.streaming.upserts import upsert_batch
 
 STATUS_SCHEMA = StructType(
     [StructField("Topic", StringType()), StructField("last_at", TimestampType()), StructField("last_arrival", TimestampType())]
@@ -55,7 +56,7 @@ def start_device_status(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("part", F.pmod(F.xxhash64("Topic"), F.lit(PARTS)))
-        upsert_by_key(keyed, out_path, TABLE_SCHEMA, f"{checkpoint.rstrip('/')}/upserts/{batch_id}", "Topic", "part")
+        upsert_batch(keyed, out_path, TABLE_SCHEMA, f"{checkpoint.rstrip('/')}/upserts/{batch_id}", "Topic", "part")
 
     writer = device_status(source).writeStream.outputMode("update").foreachBatch(write)
     writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/query")

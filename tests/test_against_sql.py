@@ -7,6 +7,8 @@ import pytest
 from gridtally.plans import daily_sql as D
 from gridtally.plans import energy_reports as er
 from gridtally.plans import store_reports as sr
+from gridtally.plans import job_sql as J
+from gridtally.plans import sample_reports as tr
 from gridtally.plans import store_sql as S
 from tests.helpers import assert_same_rows, duck
 
@@ -61,6 +63,10 @@ CASES = [
     (sr.union_old_new_totals_report, S.UNION_OLD_NEW_TOTALS_SQL),
     (sr.merge_additive_totals_report, S.MERGE_ADDITIVE_TOTALS_SQL),
     (sr.totals_reconciliation_report, S.TOTALS_RECONCILIATION_SQL),
+    (tr.curate_samples_report, J.CURATE_SAMPLES_SQL),
+    (tr.hourly_rollup_report, J.HOURLY_ROLLUP_SQL),
+    (tr.relative_yield_report, J.RELATIVE_YIELD_SQL),
+    (tr.repair_clocks_report, J.REPAIR_CLOCKS_SQL),
 ]
 
 
