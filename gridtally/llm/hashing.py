@@ -85,12 +85,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(~space & before), np.flatnonzero(~space & after)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = VALUES) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words start (one more entry than texts)."""
     starts, ends = word_spans(data, offsets)
     up, down = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(VALUES[data] * up, out=total[1:])
+    np.cumsum(values[data] * up, out=total[1:])
     hashes = mix((total[ends + 1] - total[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
 

@@ -21,6 +21,8 @@ from gridtally.llm.repeats import remove_repeats
 from gridtally.llm.secrets import scan_secrets
 from gridtally.llm.token_rows import token_rows
 from gridtally.llm.url_filter import judge_urls
+from gridtally.llm.vector_codes import vector_codes
+from gridtally.llm.vector_groups import near_vectors
 from gridtally.llm.vector_search import top_products
 from gridtally.sources.tables import table_path
 
@@ -102,3 +104,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated strings of 400 bytes."""
     cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label whose cosine is 0.93 or more."""
+    return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every vector, and what it loses."""
+    coded = vector_codes(_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")

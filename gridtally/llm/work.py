@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,3 +33,28 @@ def text_key(text: Column) -> Column:
 def with_fields(schema: StructType, more: str) -> StructType:
     """A schema followed by the columns of a DDL string."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Cuts rows that arrive sorted by ``keys`` into one table per key.
+
+    Cheaper than a grouped function call where most groups are small.
+    """
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        new = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            new[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+        cuts = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
+        if held and any(held[-1][key][-1] != batch[key][0] for key in keys):
+            yield pa.concat_tables(held)
+            held = []
+        for start, end in zip(cuts[:-2], cuts[1:-1]):
+            yield pa.concat_tables([*held, rows.slice(start, end - start)])
+            held = []
+        held.append(rows.slice(cuts[-2]))
+    if held:
+        yield pa.concat_tables(held)
