@@ -28,6 +28,19 @@ def signature(shingles: np.ndarray) -> bytes:
     return mix(low.astype(np.uint64)).astype(np.uint16).tobytes()
 
 
+def fingerprints(texts: pa.Array, size: int = 5) -> list[bytes]:
+    """The fingerprint of every text of a column."""
+    return [signature(own) for own in shingle_sets(texts, size)]
+
+
+def shares(one: list[bytes], other: list[bytes]) -> np.ndarray:
+    """The similarity, from 0 to 1, that each pair of fingerprints tells."""
+    if not one:
+        return np.zeros(0)
+    x, y = (np.frombuffer(b"".join(map(bytes, s)), np.uint16).reshape(len(s), -1) for s in (one, other))
+    return (x == y).mean(axis=1)
+
+
 def fingerprint(text: Column, size: int = 5) -> Column:
     """The fingerprint of a text's set of ``size``-word shingles, in binary.
 
@@ -36,7 +49,7 @@ def fingerprint(text: Column, size: int = 5) -> Column:
 
     @F.pandas_udf("binary")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([signature(own) for own in shingle_sets(pa.array(texts, pa.string(), from_pandas=True), size)], dtype=object)
+        return pd.Series(fingerprints(pa.array(texts, pa.string(), from_pandas=True), size), dtype=object)
 
     return run(text)
 
@@ -46,10 +59,7 @@ def likeness(one: Column, other: Column) -> Column:
 
     @F.pandas_udf("double")
     def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        if not len(a):
-            return pd.Series([], dtype=float)
-        x, y = (np.frombuffer(b"".join(map(bytes, s)), np.uint16).reshape(len(s), -1) for s in (a, b))
-        return pd.Series((x == y).mean(axis=1))
+        return pd.Series(shares(list(a), list(b)), dtype=float)
 
     return run(one, other)
 

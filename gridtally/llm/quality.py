@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,10 +35,10 @@ def _shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.nd
     return mix((shape + np.uint64(1)) * BASE)
 
 
-def ngram_indicators(column: pa.Array) -> list[np.ndarray]:
+def ngram_slices(column: pa.Array) -> Iterator[list[np.ndarray]]:
     """The distinct n-grams of every text as sorted bucket numbers: words, and runs of one to three word shapes."""
-    out = []
     for _, data, offsets in text_slices(column):
+        out = []
         words, bounds = word_hashes(data, offsets)
         shapes = _shapes(data, *word_spans(data, offsets), words)
         grams = [words, shapes]
@@ -48,7 +49,7 @@ def ngram_indicators(column: pa.Array) -> list[np.ndarray]:
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = np.concatenate([g[a : max(a, b - max(0, k - 1))] for k, g in enumerate(grams)])
             out.append(np.unique((own % np.uint64(BUCKETS)).astype(np.int32)))
-    return out
+        yield out
 
 
 @dataclass
@@ -62,8 +63,10 @@ class QualityModel:
     def margins(self, rows: list[np.ndarray]) -> np.ndarray:
         return np.array([self.weights[r].sum() / np.sqrt(max(1, len(r))) for r in rows]) + self.weights[-1]
 
-    def scores(self, rows: list[np.ndarray]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(rows) + self.offset, -30, 30)))
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of every text; one slice of them is held as n-grams at a time."""
+        margins = [self.margins(rows) for rows in ngram_slices(texts)]
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate([np.zeros(0), *margins]) + self.offset, -30, 30)))
 
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -137,7 +140,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, at_most: int = 10_000, doc
 
     def run(batches):
         for batch in batches:
-            rows = [r.tobytes() for r in ngram_indicators(batch["text"])]
+            rows = [r.tobytes() for part in ngram_slices(batch["text"]) for r in part]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(rows, pa.binary())], names=["doc_id", "label", "grams"])
 
     found = sorted(own.select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text").mapInArrow(run, "doc_id long, label int, grams binary").collect())
@@ -149,6 +152,23 @@ def quality_score(model: QualityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(ngram_indicators(pa.array(texts, pa.string(), from_pandas=True))), dtype=float)
+        return pd.Series(model.scores(pa.array(texts, pa.string(), from_pandas=True)), dtype=float)
 
     return run(text)
+
+
+def good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The documents whose score is at least ``least``, with all their columns.
+
+    Whole rows pass through the tasks as they are, a small part at a time, so
+    long texts don't pile up in memory.
+    """
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = pa.array(model.scores(batch.column(place)) >= least)
+            for at in range(0, batch.num_rows, 500):
+                yield batch.slice(at, 500).filter(good.slice(at, 500))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.bpe import encode_texts
-from gridtally.llm.following import with_following
-from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.ngram_join import ngram_groups
 from gridtally.llm.packing import cut_documents, pack_pieces
 from gridtally.llm.quality import quality_score, train_quality
-from gridtally.llm.repeats import remove_repeats
+from gridtally.llm.repeats import remaining_text, remove_repeats
 from gridtally.llm.secrets import scan_secrets
 from gridtally.llm.token_rows import token_rows
 from gridtally.llm.url_filter import judge_urls
@@ -65,22 +63,6 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are.
-
-    The copy's second half gives way to the start of the next document.
-    """
-    docs = with_following(_table(spark, folder, "documents"))
-    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    edited = F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(following, int(n_chars div 2)))")
-    marked = docs.select("doc_id", "n_chars", edited.alias("edited"), "text", "following")
-    marked = marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *[fingerprint(F.col(c)).alias(c) for c in ("text", "edited", "following")])
-    return marked.select(
-        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("text")).alias("fingerprint"), F.lower(F.hex("edited")).alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("following")).alias("near_next"),
-    )
-
-
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep every crawled URL, by the longest rule or by its path template."""
     return judge_urls(_table(spark, folder, "pages"), block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
@@ -101,9 +83,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without its repeated strings of 400 bytes."""
+    """What is left of every document without its repeated strings of 400 bytes, as a digest and as text."""
     cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), remaining_text(F.col("kept")).alias("text"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

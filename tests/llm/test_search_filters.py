@@ -3,7 +3,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from gridtally.llm.following import with_following
 from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.quality import quality_score, train_quality
 from gridtally.llm.secrets import FEATURES, redact_secrets, train_forest
@@ -26,16 +25,10 @@ def test_search_equals_brute_force(spark):
     assert ordered(top_products(vectors, F.col("vec_id") % 10 == 0).collect()) == ordered(want)
 
 
-def test_next_document_over_several_ranges(spark):
-    rows = sorted({r[0]: r for r in odd_rows() if r[0] is not None}.values(), reverse=True, key=lambda r: r[0])
-    want = [(r[0], r[1] or "", rows[(k + 1) % len(rows)][1] or "") for k, r in enumerate(rows)]
-    assert ordered(with_following(spark.createDataFrame(rows, SCHEMA), per_range=4).collect()) == ordered(want)
-
-
 def test_equal_texts_have_equal_fingerprints(spark):
     marked = odd_docs(spark).select("doc_id", fingerprint(F.col("text")).alias("mark"))
     rows = {r.doc_id: bytes(r.mark) for r in marked.collect()}
-    assert rows[0] == rows[2] == rows[3] or rows[0] == rows[2]
+    assert rows[0] == rows[2] != rows[1]
     pair = spark.createDataFrame([(rows[0], rows[1], rows[4])], "a binary, b binary, c binary")
     near, far = pair.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).first()
     assert near > 0.8 and far < 0.1
