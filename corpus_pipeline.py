@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.ngram_join import one_per_group
 from gridtally.llm.packing import cut_documents, pack_pieces
-from gridtally.llm.quality import quality_score, train_quality
+from gridtally.llm.quality import good_documents, train_quality
 from gridtally.llm.queries import vocabulary
 from gridtally.llm.repeats import remaining_text, remove_repeats
 from gridtally.llm.secrets import redact_secrets
@@ -28,7 +28,7 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     model = train_quality(docs, spark.read.parquet(table_path(folder, "labels")))
-    return docs.where(quality_score(model, F.col("text")) >= 0.3)
+    return good_documents(docs, model, 0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,8 +45,8 @@ WRITE_TIME_COLUMNS = (
 )
 
 _EPOCH = _dt.datetime(1970, 1, 1)
-# Text whose time of day ends in an explicit offset or Z carries its own zone.
-_OFFSET_PATTERN = r"[0-9]:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Text that goes on behind its time of day, with an offset or a zone's name, carries its own zone.
+_ZONE_PATTERN = r"[0-9]:[0-9]{2}(:[0-9]{2}([.][0-9]*)?)? *[A-Za-z+-]"
 
 
 def _col(c: str | Column) -> Column:
@@ -124,12 +124,13 @@ def _present(df: DataFrame, cols: Iterable[str]) -> list[str]:
 def _parsed_text(text: Column, naive_tz: str) -> Column:
     """The instant that a time or date text means; null where it doesn't parse.
 
-    An offset behind a time of day counts; other times, and dates as their
-    midnight, are wall-clock times in ``naive_tz``.
+    An offset or a zone's name behind a time of day counts (an unknown name
+    doesn't parse); other times, and dates as their midnight, are wall-clock
+    times in ``naive_tz``.
     """
     text = F.trim(text)
     naive = instant_from_wall_clock(text.try_cast(TimestampNTZType()), naive_tz)
-    return F.when(text.rlike(_OFFSET_PATTERN), text.try_cast(TimestampType())).otherwise(naive)
+    return F.when(text.rlike(_ZONE_PATTERN), text.try_cast(TimestampType())).otherwise(naive)
 
 
 def to_local_time(
@@ -141,8 +142,8 @@ def to_local_time(
     """Parses time columns after reading and adds their local wall-clock time.
 
     For each listed column present: text is parsed (text that is not a time
-    becomes null), an offset in it counts, naive values are read as UTC,
-    instants are kept, and
+    becomes null), an offset or zone name in it counts, naive values are read
+    as UTC, instants are kept, and
     ``<col><suffix>`` holds the wall-clock time in ``tz``.  The source
     columns are left as they are, so applying this twice changes nothing.
     """
@@ -168,7 +169,7 @@ def localize_for_write(
     """Turns time columns into instants before writing.
 
     Naive values (wall-clock text or ``TimestampNTZType``) are read as local
-    times in ``tz``; text carrying an offset means that offset; instants are
+    times in ``tz``; text carrying an offset or a zone's name means that; instants are
     unchanged.  Text that does not parse fails the job.
     """
     out = {}
