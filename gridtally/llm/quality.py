@@ -71,7 +71,9 @@ class QualityModel:
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """How much likelier each n-gram is in class 1 than in class 0, as a logarithm, smoothed by one."""
-    counts = [1.0 + np.bincount(np.concatenate([np.zeros(0, np.int32), *[r for r, y in zip(rows, labels) if y == c]]), minlength=BUCKETS) for c in (0, 1)]
+    counts = np.ones((2, BUCKETS))
+    for r, y in zip(rows, labels):
+        counts[y, r] += 1  # a text's n-grams are distinct
     return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
 
@@ -81,14 +83,14 @@ def hinge_weights(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray
     Both classes weigh the same in total.
     """
     signs, weights = np.where(labels == 1, 1.0, -1.0), np.zeros(BUCKETS + 1)
-    values = [ratios[r] / np.sqrt(max(1, len(r))) for r in rows]
+    sizes = np.sqrt([max(1, len(r)) for r in rows])
     share = np.where(labels == 1, labels.mean(), 1 - labels.mean())
     extra = share / cost  # the diagonal term 1 / (2 C)
-    norms = np.array([v @ v for v in values]) + 1 + extra
+    norms = np.array([(ratios[r] / n) @ (ratios[r] / n) for r, n in zip(rows, sizes)]) + 1 + extra
     alphas, order = np.zeros(len(rows)), np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            own, value = rows[i], values[i]
+            own, value = rows[i], ratios[rows[i]] / sizes[i]
             slope = signs[i] * (weights[own] @ value + weights[-1]) - 1 + extra[i] * alphas[i]
             new = max(0.0, alphas[i] - slope / norms[i])
             if new != alphas[i]:

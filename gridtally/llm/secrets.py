@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm.work import saved, text_key
@@ -19,6 +21,11 @@ from gridtally.llm.work import saved, text_key
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9])[A-Za-z0-9+/_.@-]{11,}[A-Za-z0-9+/_-]={0,2}")
 #: Words near a value that speak of credentials.
 SPEAKING = re.compile(r"(?i)passw|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private")
+#: A value assigned to such a word, in quotes or up to white space, whatever it looks like.
+ASSIGNED = re.compile(
+    r"(?i)(?:passw|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private)[\w-]{0,20}[\"']?\s{0,3}(?::=|=>|[:=])\s{0,3}"
+    r"(?:\"([^\"\n]{4,200})\"|'([^'\n]{4,200})'|([^\s\"']{3,200}[^\s\"'.,;:!?)\]}]))"
+)
 FEATURES = ("size", "turns", "digits", "capitals", "hexadecimal", "variety", "covered", "path", "address", "speaking", "assigned", "quoted")
 
 
@@ -39,11 +46,60 @@ def describe(value: str, before: str, after: str, words: frozenset[str]) -> list
     ]
 
 
-def common_words(docs: DataFrame, texts: int = 2000, at_least: int = 20, text: str = "text") -> frozenset[str]:
-    """Words of three letters or more that recur in ``texts`` texts, picked by hash: part of the model's fit."""
-    few = docs.select(text).where(F.length(text) > 0).orderBy(text_key(F.col(text))).limit(texts)
-    words = few.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where("length(word) between 3 and 12")
-    return frozenset(r.word for r in words.groupBy("word").count().where(F.col("count") >= at_least).orderBy(F.desc("count"), "word").limit(5000).collect())
+def places(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text start and end: long strings with digits, and all values assigned to a speaking word."""
+    assigned = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)]
+    found, k = [], 0
+    for m in CANDIDATE.finditer(text):
+        while k < len(assigned) and assigned[k][1] <= m.start():
+            k += 1
+        # a part of an assigned value is not a candidate of its own
+        if k == len(assigned) or m.end() <= assigned[k][0]:
+            found.append(m.span())
+    return sorted(found + assigned)
+
+
+def common_words(docs: DataFrame, most: int = 5000, text: str = "text") -> frozenset[str]:
+    """The ``most`` words of 3 to 12 letters that the largest number of texts hold, counted over all texts."""
+    own = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+    words = docs.select(F.explode(own).alias("word")).where("length(word) between 3 and 12").groupBy("word").count()
+    return frozenset(r.word for r in words.where("count > 1").orderBy(F.desc("count"), "word").limit(most).collect())
+
+
+def made_up_findings(spark: SparkSession, words: frozenset[str], count: int = 4000) -> DataFrame:
+    """Labelled candidates in generated statements: credentials of many kinds, and harmless values that look or sit alike.
+
+    They teach the forest what no known format tells, such as chosen passwords.
+    """
+    pick, known = random.Random(11), sorted(words) or ["word"]
+    letters, marks = string.ascii_letters + string.digits, "!#$%&*+-?@^_~"
+    some = lambda alphabet, low, high: "".join(pick.choices(alphabet, k=pick.randint(low, high)))
+    name = lambda: pick.choice(["password", "passwd", "db_password", "secret", "client_secret", "token", "auth_token", "api_key", "access_key"])
+    secrets = [
+        lambda: pick.choice(known).capitalize() + some(string.digits, 2, 4),
+        lambda: pick.choice(known) + some(string.digits, 1, 4) + some(marks, 1, 2),
+        lambda: pick.choice("_.+").join(pick.choices(known, k=pick.randint(2, 4))) + some(string.digits, 1, 4),
+        lambda: some(letters + marks, 8, 20),
+        lambda: some(string.ascii_lowercase, 12, 24),
+        lambda: some(letters, 16, 64),
+        lambda: some("0123456789abcdef", 16, 64),
+    ]
+    harmless = [
+        lambda: (name(), pick.choice(known)),
+        lambda: (name(), " ".join(pick.choices(known, k=pick.randint(2, 5)))),
+        lambda: (name(), pick.choice(["null", "None", "true", "false", "required", "optional", "string", "****", "<password>", "${PASSWORD}", "changeme_here"])),
+        lambda: ("path", "/" + "/".join(pick.choices(known, k=4)) + some(string.digits, 1, 3)),
+        lambda: ("url", "www." + pick.choice(known) + ".example.com/" + some(string.digits, 2, 8)),
+        lambda: ("file", "_".join(pick.choices(known, k=3)) + some(string.digits, 1, 8)),
+        lambda: ("number", some(string.digits, 12, 20)),
+    ]
+    rows = []
+    for k in range(count):
+        key, value = (name(), pick.choice(secrets)()) if k % 2 else pick.choice(harmless)()
+        mark, sign = pick.choice(["", '"', "'"]) if " " not in value else '"', pick.choice([" = ", "=", ": "])
+        rows.append((k, f"{' '.join(pick.choices(known, k=4))} {key}{sign}{mark}{value}{mark} {pick.choice(known)}"))
+    statements = spark.createDataFrame(rows, "doc_id long, text string")
+    return candidates(statements, words).withColumn("label", (F.col("doc_id") % 2).cast("double"))
 
 
 def candidates(docs: DataFrame, words: frozenset[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,9 +109,9 @@ def candidates(docs: DataFrame, words: frozenset[str], doc_id: str = "doc_id", t
             rows = []
             for row, value in enumerate(batch["text"]):
                 whole = value.as_py() or ""
-                for m in CANDIDATE.finditer(whole):
-                    found = describe(m[0], whole[max(0, m.start() - 30) : m.start()], whole[m.end() : m.end() + 1], words)
-                    rows.append((row, m.start(), m.end() - m.start(), m[0], *found))
+                for start, end in places(whole):
+                    found = describe(whole[start:end], whole[max(0, start - 30) : start], whole[end : end + 1], words)
+                    rows.append((row, start, end - start, whole[start:end], *found))
             columns = list(zip(*rows)) or [[]] * (4 + len(FEATURES))
             at = pa.array(columns[0], pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -105,15 +161,19 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str
     """Every candidate of every text, with the probability that it is a credential.
 
     ``labelled`` holds reviewed findings with a ``label`` and the feature
-    columns; by default, the formats of known credentials and of harmless
-    values label the candidates themselves.  Returns doc_id, text_key, start
+    columns; by default, the forest learns from generated statements, and from
+    the candidates that known formats of credentials and of harmless values
+    settle.  Returns doc_id, text_key, start
     and length (in characters), score, and secret (a score of 0.5 or more).
     Repeated rows have findings each; null and empty texts have none.  When
     all labels are of one class, known formats of credentials score 1 and all
     else 0.
     """
-    found = saved(candidates(docs, common_words(docs, text=text), doc_id, text), "candidates")
-    model = train_forest(label_by_format(found) if labelled is None else labelled)
+    words = common_words(docs, text=text)
+    found = saved(candidates(docs, words, doc_id, text), "candidates")
+    if labelled is None:
+        labelled = label_by_format(found).unionByName(made_up_findings(docs.sparkSession, words))
+    model = train_forest(labelled)
     scored = found.withColumn("score", credential_format().cast("double")) if model is None else model.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "text_key", "start", "length", "score", (F.col("score") >= 0.5).alias("secret"))
 

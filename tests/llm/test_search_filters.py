@@ -65,6 +65,28 @@ def test_texts_without_secrets_stay(spark):
     assert ordered(redact_secrets(docs).collect()) == ordered(rows)
 
 
+def test_chosen_passwords_are_found(spark):
+    """Credentials, made up for the test, of kinds that no known format tells."""
+    pick = random.Random(8)
+    words = "river stone garden window letter summer market bridge silver forest".split()
+    some = lambda alphabet, n: "".join(pick.choices(alphabet, k=n))
+    kinds = [
+        lambda: "-".join(pick.sample(words, 2)) + some("0123456789", 2),
+        lambda: some("bcdfghjk", 3) + some("aeiou", 1) + some("!$%&", 2) + some("0123456789", 4) + some("XYZ", 2),
+        lambda: some("qwertyuiopasdfgh", 18),
+        lambda: some("ABCDEFGHJKLMNPQRSTUVWXYZ23456789", 25),
+    ]
+    bad = ["hunter22", "Tr0ub4&dor!3xyz", "qwertyuiopasdfghjklz"] + [kinds[k % 4]() for k in range(200)]
+    good = [f"{pick.choice(['password', 'secret', 'token'])}: {pick.choice(words)}" for _ in range(100)]
+    good += [f"see /usr/{pick.choice(words)}/{pick.choice(words)}{k} or write to {pick.choice(words)}{k}@mail.example.org" for k in range(100)]
+    lead = lambda: " ".join(pick.choices(words, k=8))
+    rows = [(k, f'{lead()} {pick.choice(["password", "api_key", "client-secret"])} = "{v}" {lead()}') for k, v in enumerate(bad)]
+    rows += [(1000 + k, f"{lead()} {v} {lead()}") for k, v in enumerate(good)]
+    hidden = {r.doc_id for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("text like '%[secret]%'").collect()}
+    found = sum(k < 1000 for k in hidden)
+    assert {0, 1, 2} <= hidden and found >= 0.95 * len(bad) and found >= 0.97 * len(hidden)
+
+
 def test_forest_learns_from_rare_secrets(spark):
     found = spark.range(3000).select(
         F.when(F.col("id") % 1000 == 0, 1.0).otherwise(0.0).alias("label"), F.col("id").cast("string").alias("value"), F.lit(1).alias("text_key"), F.lit(0).alias("start"),
