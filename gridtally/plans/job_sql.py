@@ -43,6 +43,23 @@ SELECT seq, Topic, createdAt - to_seconds(coalesce(s, 0)) AS createdAt, ingested
 FROM m LEFT JOIN o USING (device)
 """
 
+_DAY = 86_400_000_000
+METERED_ENERGY_SQL = f"""
+WITH r AS ({REPAIR_CLOCKS_SQL}),
+s AS (SELECT *, epoch_us(timezone('Asia/Kolkata', createdAt)) AS w FROM ({CURATE_SAMPLES_SQL.replace('inverter_samples', 'r')}) WHERE reason IS NULL),
+v AS (SELECT Topic, 1 AS meter, w, seq, ENERGY_EXP_IN AS v FROM s UNION ALL SELECT Topic, 2, w, seq, ENERGY_EXP_OUT FROM s),
+n AS (SELECT *, lag(v) OVER o AS a, lead(v) OVER o AS b FROM v WHERE v IS NOT NULL WINDOW o AS (PARTITION BY Topic, meter ORDER BY w, seq)),
+k AS (SELECT Topic, meter, w, v - lag(v) OVER o AS step, lag(w) OVER o AS since FROM n
+  WHERE NOT coalesce((v < a AND v < b) OR (v > a AND v > b), false) WINDOW o AS (PARTITION BY Topic, meter ORDER BY w, seq)),
+c AS (SELECT *, unnest(range(since // {_DAY}, w // {_DAY} + 1)) AS d FROM k WHERE step > 0 AND step <= 66.0 * ((w - since) / 3.6e9)),
+e AS (SELECT Topic, d, meter, sum(step * (least((d + 1) * {_DAY}, w) - greatest(d * {_DAY}, since)) / (w - since)) AS kWh FROM c GROUP BY ALL),
+days AS (SELECT Topic, unnest(range(min(w) // {_DAY}, max(w) // {_DAY} + 1)) AS d FROM s GROUP BY Topic),
+q AS (SELECT Topic, w // {_DAY} AS d, count(*) AS samples FROM s GROUP BY ALL)
+SELECT Topic, DATE '1970-01-01' + CAST(d AS INTEGER) AS Date, coalesce(samples, 0) AS samples,
+  coalesce(i.kWh, 0) AS import_kWh, coalesce(x.kWh, 0) AS export_kWh
+FROM days LEFT JOIN q USING (Topic, d) LEFT JOIN (FROM e WHERE meter = 1) i USING (Topic, d) LEFT JOIN (FROM e WHERE meter = 2) x USING (Topic, d)
+"""
+
 RELATIVE_YIELD_SQL = daily_sql("""
 , n AS (SELECT Topic, median(PV_kWh) AS norm_kWh FROM daily GROUP BY Topic),
 r AS (SELECT Topic, Date, PV_kWh, norm_kWh, PV_kWh / norm_kWh AS own_ratio FROM daily JOIN n USING (Topic) WHERE norm_kWh > 0),

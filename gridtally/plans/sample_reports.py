@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import fleet
-from gridtally.plans.curate import hourly_means, read_curated, repaired_clocks, write_curated, write_hourly
+from gridtally.plans.curate import curated_samples, hourly_means, read_curated, repaired_clocks, write_curated, write_hourly
 from gridtally.plans.daily import daily_energy
+from gridtally.plans.metered import metered_energy
 from gridtally.plans.yields import relative_yield
 from gridtally.sources.tables import new_folder
 
@@ -35,3 +36,11 @@ def repair_clocks_report(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "repaired")
     repaired_clocks(fleet.samples(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def metered_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered import and export of every device and day, clocks set right, read back from their table."""
+    clean = curated_samples(repaired_clocks(fleet.samples(spark, folder))).where("reason is null")
+    path = new_folder(spark, "metered")
+    metered_energy(clean).write.parquet(path)
+    return spark.read.parquet(path)

@@ -67,6 +67,7 @@ CASES = [
     (tr.hourly_rollup_report, J.HOURLY_ROLLUP_SQL),
     (tr.relative_yield_report, J.RELATIVE_YIELD_SQL),
     (tr.repair_clocks_report, J.REPAIR_CLOCKS_SQL),
+    (tr.metered_energy_report, J.METERED_ENERGY_SQL),
 ]
 
 

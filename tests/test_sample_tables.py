@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.plans.curate import curated_samples, hourly_means, read_curated, repaired_clocks, write_curated, write_hourly
+from gridtally.plans.metered import metered_energy
 from gridtally.plans.yields import relative_yield
+from gridtally.settings import EnergyParams
 from gridtally.sources.schemas import SAMPLES_SCHEMA
 from tests.helpers import local
 
@@ -85,3 +87,25 @@ def test_relative_yield(spark):
     bigger = [(t, d, 2 * e if t == "B" else e) for t, d, e in rows]
     again = relative_yield(spark.createDataFrame(bigger, "Topic string, Date date, PV_kWh double"))
     assert {(r["Topic"], r["Date"]): r["relative_yield"] for r in again.collect()} == {k: r["relative_yield"] for k, r in got.items()}
+
+
+def test_metered_days_add_up(spark):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    readings = [  # day, time, import, export
+        (0, "22:00", 100.0, 5.0), (0, "23:00", 0.0, None), (1, "01:00", 103.0, 6.0),  # a dip; three hours over midnight
+        (1, "01:30", 103.0, 6.0), (1, "02:00", 91.0, 6.5), (1, "03:00", 91.0, 7.0),  # a restart for good: the fall counts as 0
+        (4, "03:00", 91.0 + 72, 7.0 + 7000), (4, "04:00", 91.0 + 72, 7007.0),  # three days of outage; export above the ceiling
+    ]
+    rows = [(n, "A", local(day(d), t), i, e) for n, (d, t, i, e) in enumerate(readings)]
+    rows += [(50, "B", local(day(2), "12:00"), None, None), (51, "C", local(day(2), "12:00"), 1.0, 1.0), (52, "C", local(day(2), "12:00"), 9.0, 1.0)]
+    clean = spark.createDataFrame(rows, "seq long, Topic string, createdAt timestamp, ENERGY_EXP_IN double, ENERGY_EXP_OUT double")
+    want = {
+        ("A", day(0)): (2, 2.0, 2 / 3), ("A", day(1)): (4, 1.0 + 21.0, 1 / 3 + 1.0), ("A", day(2)): (0, 24.0, 0.0),
+        ("A", day(3)): (0, 24.0, 0.0), ("A", day(4)): (2, 3.0, 0.0), ("B", day(2)): (1, 0.0, 0.0), ("C", day(2)): (2, 0.0, 0.0),
+    }
+    for per_segment in (2_000_000, 1):  # whole days, and days cut into slices
+        got = {(r.Topic, r.Date): r[2:] for r in metered_energy(clean, EnergyParams(rows_per_segment=per_segment)).collect()}
+        assert got.keys() == want.keys()
+        for key, values in want.items():
+            assert got[key] == pytest.approx(values), key
+    assert metered_energy(clean.limit(0)).count() == 0
