@@ -18,7 +18,7 @@ from gridtally.llm.quality import quality_score, train_quality
 from gridtally.llm.repeats import remaining_text, remove_repeats
 from gridtally.llm.secrets import scan_secrets
 from gridtally.llm.token_rows import token_rows
-from gridtally.llm.url_filter import judge_urls
+from gridtally.llm.url_filter import clear_label, judge_urls, page_text
 from gridtally.llm.vector_codes import vector_codes
 from gridtally.llm.vector_groups import near_vectors
 from gridtally.llm.vector_search import top_products
@@ -64,8 +64,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to keep every crawled URL, by the longest rule or by its path template."""
-    return judge_urls(_table(spark, folder, "pages"), block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    """Whether to keep every crawled URL, by the longest rule or by its path template.
+
+    The templates learn from the quality of the pages' own texts, as a model
+    trained on the labelled documents scores them.
+    """
+    model = train_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    score = quality_score(model, page_text(F.col("html")))
+    pages = _table(spark, folder, "pages").select("page_id", "url", clear_label(score).alias("label"))
+    return judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"], label="label")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.minhash import fingerprint, likeness
 from gridtally.llm.quality import quality_score, train_quality
 from gridtally.llm.secrets import FEATURES, redact_secrets, train_forest
-from gridtally.llm.url_filter import judge_urls
+from gridtally.llm.url_filter import judge_urls, page_text
 from gridtally.llm.vector_search import top_products
 from tests.llm.texts import SCHEMA, odd_docs, odd_rows, ordered
 
@@ -103,7 +103,7 @@ def test_url_rules_and_templates(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]).collect()}
     assert got == {
         0: ("a.example.net", "/en/1", "example.net/en/", "allow"), 1: ("b.example.net", "/de/2", "net/", "block"),
-        2: ("example.com", "/de/", "example.com/de/", "block"), 3: ("example.com", "/de", None, got[3][3]), 4: ("", "", None, "allow"),
+        2: ("example.com", "/de/", "example.com/de/", "block"), 3: ("example.com", "/de", None, "allow"), 4: ("", "", None, "allow"),
         5: ("", "", None, "allow"), 6: ("c.org", "/fr/a", "org/fr/", "allow"), 7: ("host", "", None, "allow"), 8: ("notexample.com", "/de/", None, "allow"),
     }
 
@@ -113,3 +113,66 @@ def test_few_blocked_pages_leave_their_host_alone(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = judge_urls(pages, ["example.com/de/"], []).groupBy("rule", "verdict").count().collect()
     assert {tuple(r) for r in got} == {("example.com/de/", "block", 10), (None, "allow", 800)}
+
+
+def plain_templates(pages, levels=4, least_share=0.02, least_count=5, doubt=0.05, prior=0.75, weight=4.0):
+    """The template and purity of each (host, path, label), one host and branch at a time."""
+    chance, out = math.sqrt(math.log(2 / doubt) / 2), {}
+
+    def grow(host, template, members, level):  # members: (row, remaining parts)
+        ended = [m for m in members if level == levels or len(m[1]) <= level]
+        if ended:
+            out.update({k: (host, template) for k, _ in ended})
+        going, branches = [m for m in members if m not in ended], {}
+        for k, parts in going:
+            branches.setdefault(parts[level], []).append((k, parts))
+        known = lambda some: [pages[k][2] for k, _ in some if pages[k][2] is not None]
+        merged = []
+        for part, own in branches.items():
+            mine, others = known(own), known([m for m in going if m[1][level] != part])
+            stays = False
+            if mine and len(own) >= max(least_count, len(going) * least_share):
+                rest = sum(others) / len(others) if others else prior
+                room = chance * (1 / math.sqrt(len(mine)) + (1 / math.sqrt(len(others)) if others else 0))
+                stays = abs(sum(mine) / len(mine) - rest) > room
+            if stays:
+                grow(host, f"{template}/{part}", own, level + 1)
+            else:
+                merged += own
+        if merged:
+            grow(host, template + "/*", merged, level + 1)
+
+    for host in {p[0] for p in pages}:
+        split = lambda path: path.removeprefix("/").split("/", levels - 1)
+        grow(host, "", [(k, split(p[1])) for k, p in enumerate(pages) if p[0] == host], 0)
+    labels = {}
+    for k, key in out.items():
+        labels.setdefault(key, []).extend([pages[k][2]] if pages[k][2] is not None else [])
+    return {k: (key[1], (sum(labels[key]) + weight * prior) / (len(labels[key]) + weight)) for k, key in out.items()}
+
+
+def test_templates_learn_from_pages(spark):
+    """Some branches hold mostly bad pages; a third of the labels is held out and checks the verdicts."""
+    pick, pages, truth = random.Random(3), [], []
+    for k in range(1500):
+        host, topic = pick.choice(["a.org", "b.org", "c.org"]), pick.choice(["news", "offers", "forum", str(k)])
+        path = f"/{topic}/{pick.choice(['x', 'y'])}/{k}/p/q" if k % 7 else f"/{topic}"
+        bad = 0.95 if topic == "offers" or (host, topic) == ("b.org", "forum") else 0.05
+        truth.append(int(pick.random() > bad))
+        pages.append((host, path, truth[-1] if k % 3 else None))
+    rows = [(k, f"http://{host}{path}?q", label, "x") for k, (host, path, label) in enumerate(pages)]
+    df = spark.createDataFrame(rows, "page_id long, url string, label int, template string")
+    got = {r.page_id: r for r in judge_urls(df, [], [], label="label").collect()}
+    want = plain_templates(pages)
+    assert {k: (r.template, round(r.purity, 9)) for k, r in got.items()} == {k: (t, round(p, 9)) for k, (t, p) in want.items()}
+    held_out = range(0, 1500, 3)
+    right = sum((got[k].verdict == "allow") == truth[k] for k in held_out)
+    assert right >= 0.9 * len(held_out) > sum(truth[k] for k in held_out) + 50
+    copies = judge_urls(df.union(df), [], [], label="label")
+    assert copies.count() == 3000 and judge_urls(df.limit(0), ["a/"], []).count() == 0
+
+
+def test_text_of_pages(spark):
+    pages = ["<nav>menu</nav><ARTICLE id=1><h1>A</h1><script>x = '</p>';</script>b<!-- c -->\n</article>end", "<p>no article</p>", "", None, "plain < text"]
+    got = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(page_text(F.col("html"))).collect()]
+    assert [g and g.split() for g in got] == [["A", "b"], ["no", "article"], "", None, ["plain", "<", "text"]]
