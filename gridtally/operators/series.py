@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.times import local_wall_micros
 from gridtally.settings import EnergyParams
-from gridtally.sources.tables import work_root
+from gridtally.sources.tables import new_folder, work_root
 
 SEGMENT = ("Topic", "Date", "_slice")
 ORDER = ("createdAt", "seq")
@@ -118,13 +118,28 @@ def last_rows(df: DataFrame, n: int = 100) -> DataFrame:
     return g.where(~earliest).drop("_rn")
 
 
-def last_gaps(df: DataFrame, n: int = 100, before: DataFrame | None = None) -> list[float]:
+def _newest_part(df: DataFrame, days: DataFrame, n: int) -> DataFrame:
+    """The device-days at the end of the (Topic, Date) order that hold the last ``n`` rows."""
+    held = 0
+    ends = days.orderBy(F.desc("Topic"), F.desc("Date")).select("Topic", "Date", "_rows").limit(n).collect()
+    for topic, date, rows in ends:
+        held += rows
+        if held >= n and topic is not None:
+            # the plain bound on Topic reaches the scan
+            return df.where((F.col("Topic") >= topic) & ((F.col("Topic") > topic) | (F.col("Date") >= F.lit(date))))
+    return df
+
+
+def last_gaps(df: DataFrame, n: int = 100, before: DataFrame | None = None, days: DataFrame | None = None) -> list[float]:
     """``gap_s`` of the last ``n`` rows in (Topic, createdAt, seq) order.
 
     Same rows and gaps as :func:`last_rows`, computed from the ``n + 1``
     collected rows without further Spark jobs.  ``before`` may hold rows that
-    precede those of ``df``; they only end gaps.
+    precede those of ``df``; they only end gaps.  With the :func:`day_extents`
+    of ``df`` only the last devices are read.
     """
+    if days is not None:
+        df = _newest_part(df, days, n + 1)
     ordered = df.select("Topic", F.unix_micros("createdAt").alias("us"), "seq").orderBy(
         F.desc("Topic"), F.desc("us"), F.desc("seq")
     )
@@ -142,17 +157,30 @@ def last_gaps(df: DataFrame, n: int = 100, before: DataFrame | None = None) -> l
     return gaps
 
 
-def split_plan(kept: DataFrame, params: EnergyParams) -> tuple[DataFrame | None, bool]:
+def day_extents(kept: DataFrame) -> DataFrame:
+    """Number of rows (``_rows``) and last time (``_last_us``) of every device-day, as a saved table.
+
+    One pass over the samples then serves the split, the gaps across days and
+    the search for the last rows.
+    """
+    path = new_folder(kept.sparkSession, "device-days")
+    last = F.max(F.unix_micros("createdAt")).alias("_last_us")
+    days = kept.groupBy("Topic", "Date").agg(F.count(F.lit(1)).alias("_rows"), last)
+    days.write.parquet(path)
+    return kept.sparkSession.read.schema(days.schema).parquet(path)
+
+
+def split_plan(kept: DataFrame, params: EnergyParams, days: DataFrame | None = None) -> tuple[DataFrame | None, bool]:
     """Device-days to split into time slices, and whether to broadcast them.
 
     Returns ``(None, False)`` when no device-day exceeds ``rows_per_segment``.
-    The count is pre-aggregated per task before its shuffle, and at most
-    ``max_split_keys + 1`` rows reach the driver.
+    The count is pre-aggregated per task before its shuffle, or taken from
+    ``days``, and at most ``max_split_keys + 1`` rows reach the driver.
     """
+    if days is None:
+        days = kept.groupBy("Topic", "Date").agg(F.count(F.lit(1)).alias("_rows"))
     per_day = (
-        kept.groupBy("Topic", "Date")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > params.rows_per_segment)
+        days.where(F.col("_rows") > params.rows_per_segment)
         .select(
             "Topic",
             "Date",
@@ -197,6 +225,7 @@ def series_context(
     values: Sequence[str] = (),
     params: EnergyParams = EnergyParams(),
     plan: tuple[DataFrame | None, bool] | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Adds each row's predecessors.
 
@@ -204,7 +233,8 @@ def series_context(
     previous row on any day; ``_prev_us_day``: of the previous row within the
     device-day; for each ``v`` in ``values``: ``_p1_v`` and ``_p2_v``, the
     values of the previous two rows within the device-day (null when there
-    is no such row).  Requires ``Topic`` (non-null), ``Date``, ``createdAt``
+    is no such row).  ``days`` may hold the :func:`day_extents` of ``kept``,
+    which saves a scan.  Requires ``Topic`` (non-null), ``Date``, ``createdAt``
     and ``seq``.
     """
     rows, split = with_slices(kept.where(F.col("Topic").isNotNull()), params, plan)
@@ -224,12 +254,9 @@ def series_context(
         # One segment per device-day: the only boundary value needed is the
         # day's last sample time, a plain max that is reduced before its
         # shuffle.  The small per-day table is then windowed per device.
-        seg = (
-            kept.where(F.col("Topic").isNotNull())
-            .groupBy("Topic", "Date")
-            .agg(F.max(F.unix_micros("createdAt")).alias("_last_us"))
-            .withColumn("_slice", F.lit(0))
-        )
+        if days is None:
+            days = kept.groupBy("Topic", "Date").agg(F.max(F.unix_micros("createdAt")).alias("_last_us"))
+        seg = days.where(F.col("Topic").isNotNull()).withColumn("_slice", F.lit(0))
         bounds: dict[str, Column] = {"_b_prev_us_dev": F.lag("_last_us").over(w_dev)}
     else:
         tail = F.struct(F.col("_us").alias("us"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])

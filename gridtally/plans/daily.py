@@ -28,6 +28,7 @@ from gridtally.operators.filters import filter_local_hours, filter_prefix, nan_t
 from gridtally.operators.series import (
     cap_gaps,
     clean_counter,
+    day_extents,
     elapsed_in_day,
     last_gaps,
     last_rows,
@@ -73,10 +74,11 @@ def energy_context(
     params: EnergyParams = EnergyParams(),
     counters: bool = True,
     plan=None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """Kept rows with gaps, elapsed time, ceilings and clean counter steps."""
     rows = kwh_to_wh(kept) if counters else kept
-    ctx = series_context(rows, COUNTERS if counters else (), params, plan)
+    ctx = series_context(rows, COUNTERS if counters else (), params, plan, days)
     ctx = elapsed_in_day(sample_gaps(ctx))
     if counters:
         ctx = step_ceiling(ctx, params.capacity_kw, params.ceiling_factor)
@@ -86,11 +88,11 @@ def energy_context(
 
 
 def last_rows_median(
-    kept: DataFrame, params: EnergyParams = EnergyParams(), before: DataFrame | None = None
+    kept: DataFrame, params: EnergyParams = EnergyParams(), before: DataFrame | None = None, days: DataFrame | None = None
 ) -> float | None:
     """Exact median of the gaps of the last ``interval_sample`` kept rows in
     (Topic, createdAt, seq) order (one top-n job; None without rows)."""
-    gaps = sorted(last_gaps(kept, params.interval_sample, before))
+    gaps = sorted(last_gaps(kept, params.interval_sample, before, days))
     if not gaps:
         return None
     lo, hi = gaps[(len(gaps) - 1) // 2], gaps[len(gaps) // 2]
@@ -99,14 +101,18 @@ def last_rows_median(
 
 
 def batch_interval(
-    kept: DataFrame, ctx: DataFrame | None, params: EnergyParams = EnergyParams(), before: DataFrame | None = None
+    kept: DataFrame,
+    ctx: DataFrame | None,
+    params: EnergyParams = EnergyParams(),
+    before: DataFrame | None = None,
+    days: DataFrame | None = None,
 ) -> float | None:
     """The batch-wide interval as a number (two small actions at most).
 
     The median of the last rows' gaps is computed first; the median of all
     gaps runs only when that is null or not positive.
     """
-    m = last_rows_median(kept, params, before)
+    m = last_rows_median(kept, params, before, days)
     if m is not None and m > 0:
         return float(m)
     if ctx is None:
@@ -147,20 +153,22 @@ def daily_energy(
     ``before`` may hold earlier rows of the same devices (the last two of each
     are enough): gaps, steps and dips then go on from them, but they add no
     energy themselves.
-    Detection runs two small actions (a top-n and, rarely, a median) and the
-    split pre-pass one more; the returned frame itself is lazy.
+    One pass first counts the device-days (``day_extents``); detection then
+    reads the last devices only (and, rarely, runs a median over all rows).
+    The returned frame itself is lazy and scans the samples once.
     """
     kept = kept_samples(samples, prefix, params)
     rows = kept
     if before is not None:
         before = kept_samples(before, prefix, params)
         rows = kept.withColumn("_own", F.lit(True)).unionByName(before.withColumn("_own", F.lit(False)))
-    plan = split_plan(rows, params)
-    ctx = energy_context(rows, params, True, plan)
+    days = day_extents(rows)
+    plan = split_plan(rows, params, days)
+    ctx = energy_context(rows, params, True, plan, days)
     if before is not None:
         ctx = ctx.where("_own").drop("_own")
     if interval is None:
-        interval = batch_interval(kept, ctx, params, before)
+        interval = batch_interval(kept, ctx, params, before, days if before is None else None)
     return finish_daily(daily_rollup_wh(ctx, interval, params), params)
 
 
@@ -216,8 +224,9 @@ def daily_energy_batched(rows: DataFrame, batch: str, params: EnergyParams = Ene
     sep = BATCH_SEPARATOR
     keyed = rows.withColumn("Topic", F.concat(F.col(batch).cast("string"), F.lit(sep), F.col("Topic"))).drop(batch)
     kept = kept_samples(keyed, None, params).withColumn("_batch", F.substring_index(F.col("Topic"), sep, 1))
-    plan = split_plan(kept, params)
-    ctx = energy_context(kept, params, True, plan)
+    days = day_extents(kept)
+    plan = split_plan(kept, params, days)
+    ctx = energy_context(kept, params, True, plan, days)
     intervals = batch_intervals(kept, ctx, "_batch", params)
     capped = cap_gaps(ctx.join(F.broadcast(intervals), "_batch", "left"), F.col("interval_s"), params.gap_tolerance)
     rollup = capped.groupBy("Topic", "Date").agg(
