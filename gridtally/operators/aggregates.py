@@ -133,16 +133,20 @@ def exact_median(
     band: float = 0.0002,
     accuracy: int = 100_000,
     materialize: bool = True,
+    crowded: int = 1_000_000,
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values,
-    interpolated as Spark's ``median``), without gathering a group's values
-    into one task.
+    interpolated as Spark's ``median``), without gathering a large group's
+    values into one task.
 
     1. A mergeable quantile sketch (partial aggregation) brackets the median
        between the ``0.5 - band`` and ``0.5 + band`` quantiles.
-    2. Exact counts below and inside the bracket (partial aggregation).
-    3. Only the values inside the bracket, as distinct values with counts,
-       are ordered per group to find the two middle ranks.
+    2. The brackets are joined to the values.  Groups of more than ``crowded``
+       values are few, so theirs are broadcast and the values stay where they
+       are; all other groups meet their brackets in a shuffle.
+    3. One count (partial aggregation) of the values below the bracket and of
+       each distinct value inside; only these are ordered per group to find
+       the two middle ranks.
     The sketch's rank error is at most ``1 / accuracy``, and ``band`` is widened
     to twice that where it is smaller, so the bracket holds the middle ranks.
     A group for which it did not would fail with an error.
@@ -167,28 +171,25 @@ def exact_median(
         F.percentile_approx("_v", [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_b"),
     )
     bounds = sketch.select(*keyed, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    tagged = base.join(bounds, keyed)
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    counts = tagged.groupBy(*keyed).agg(
-        F.first("_n").alias("_n"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(inside).alias("_in"),
-    )
-    lower = F.floor((F.col("_n") - 1) / 2).cast("long")
-    upper = F.floor(F.col("_n") / 2).cast("long")
-    counts = counts.withColumns({"_k1": lower - F.col("_below"), "_k2": upper - F.col("_below")})
-    ok = (F.col("_k1") >= 0) & (F.col("_k2") < F.col("_in"))
-    cand = tagged.where(inside).groupBy(*keyed, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keyed).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = cand.withColumn("_cum", F.sum("_c").over(w)).join(counts.withColumn("_ok", ok), keyed)
-    picked = cand.groupBy(*keyed).agg(
-        F.every("_ok").alias("_ok"),
-        F.min(F.when(F.col("_cum") > F.col("_k1"), F.col("_v"))).alias("_a"),
-        F.min(F.when(F.col("_cum") > F.col("_k2"), F.col("_v"))).alias("_z"),
+    large = bounds.where(F.col("_n") > crowded)
+    others = base.join(F.broadcast(large.select(*keyed)), keyed, "left_anti")
+    others = others.join(bounds.where(F.col("_n") <= crowded), keyed)
+    tagged = base.join(F.broadcast(large), keyed).unionByName(others).where(F.col("_v") <= F.col("_hi"))
+    # all values below the bracket count as one null, which is ordered first
+    inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")
+    cand = tagged.groupBy(*keyed, "_n", inside).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keyed).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lower, upper = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    picked = cand.withColumn("_cum", F.sum("_c").over(w)).groupBy(*keyed, "_n").agg(
+        F.coalesce(F.max(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.sum("_c").alias("_upto"),
+        F.min(F.when(F.col("_cum") > lower, F.col("_v"))).alias("_a"),
+        F.min(F.when(F.col("_cum") > upper, F.col("_v"))).alias("_z"),
     )
+    ok = (F.col("_below") <= lower) & (F.col("_upto") > upper)
     middle = F.lit(0.5) * F.col("_a") + F.lit(0.5) * F.col("_z")
     missed = F.raise_error(F.lit("the quantile sketch missed a median: raise accuracy")).cast("double")
-    result = picked.select(*keyed, F.when(F.col("_ok"), middle).otherwise(missed).alias(out))
+    result = picked.select(*keyed, F.when(ok, middle).otherwise(missed).alias(out))
     if not groups:
         return result.drop("_all")
     return result

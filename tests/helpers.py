@@ -83,3 +83,18 @@ def assert_same_rows(sdf, expected: pd.DataFrame):
     assert len(a) == len(b)
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, diff[:3]
+
+
+def most_shuffled(df) -> int:
+    """The most rows that one shuffle of a DataFrame wrote when it was collected."""
+    def visit(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return visit(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return visit(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = plan.children()
+        return max([own, *(visit(children.apply(k)) for k in range(children.size()))])
+
+    return visit(df._jdf.queryExecution().executedPlan())

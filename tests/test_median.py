@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from gridtally.operators.aggregates import exact_median
+from tests.helpers import most_shuffled
 
 
 def test_exact_median_matches_spark(spark):
@@ -25,3 +26,15 @@ def test_narrow_band_falls_back(spark):
     df = spark.createDataFrame([(float(i % 17),) for i in range(2000)], "v double")
     got = exact_median(df, [], "v", band=0.0, accuracy=10).first()[0]
     assert got == df.agg(F.median("v")).first()[0]
+
+
+def test_large_groups_stay_spread(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice("aaaaab"), float(rng.choice([rng.random(), 0.5]))) for _ in range(20_000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    for groups in (["g"], []):
+        found = exact_median(df, groups, "v", crowded=1000)
+        want = df.groupBy(*groups).agg(F.median("v").alias("median"))
+        assert sorted(found.collect()) == sorted(want.collect())
+        # the values themselves stay in their tasks: only counts, sketches and the middle move
+        assert most_shuffled(found) < 1000
