@@ -32,8 +32,12 @@ def known_reading(name: str) -> Column:
 
 
 def distinct_messages(samples: DataFrame) -> DataFrame:
-    """One row per message: a redelivered copy keeps its ``seq`` and is equal in all columns."""
-    return samples.dropDuplicates(["seq"])
+    """One row per message: a redelivered copy keeps its ``seq`` and is equal in all columns.
+
+    Copies are rare, so the rows are shuffled first: looking for copies before
+    that would sort everything that a task scans in its memory.
+    """
+    return samples.repartition("seq").dropDuplicates(["seq"])
 
 
 def curated_samples(samples: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.plans.curate import curated_samples, hourly_means, read_curated, repaired_clocks, write_curated, write_hourly
+from gridtally.plans.curate import curated_samples, distinct_messages, hourly_means, read_curated, repaired_clocks, write_curated, write_hourly
 from gridtally.plans.metered import metered_energy
 from gridtally.plans.yields import relative_yield
 from gridtally.settings import EnergyParams
@@ -109,3 +109,8 @@ def test_metered_days_add_up(spark):
         for key, values in want.items():
             assert got[key] == pytest.approx(values), key
     assert metered_energy(clean.limit(0)).count() == 0
+
+
+def test_messages_are_spread_before_copies_are_sought(spark):
+    plan = distinct_messages(spark.createDataFrame([message(1, "A", "10:00")], SAMPLES_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
