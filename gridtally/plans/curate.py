@@ -9,7 +9,7 @@ from gridtally.functions.times import local_wall_micros
 from gridtally.operators.aggregates import exact_median
 from gridtally.settings import BUSINESS_TZ
 from gridtally.sources.schemas import READINGS, SAMPLES_SCHEMA
-from gridtally.sources.tables import save_folder
+from gridtally.sources.tables import new_folder, save_folder
 
 # Readings that stand for "no value" in the devices' firmware.
 ERROR_CODES = {"PV1_POWER": 65535.0, "ENERGY_TODAY_AC": 6553.5}
@@ -107,7 +107,11 @@ def repaired_clocks(samples: DataFrame, step_s: int = 1800) -> DataFrame:
     lead = (F.unix_micros("createdAt") - F.unix_micros("ingestedAt")).alias("_lead")
     medians = exact_median(rows.where("_device <> ''").select("_device", lead), ["_device"], "_lead", "_median")
     offset = F.greatest(F.floor(F.col("_median") / F.lit(step_s * 1e6) + 0.5) * step_s, F.lit(0)).cast("long")
-    rows = rows.join(medians.select("_device", offset.alias("offset_s")), "_device", "left")
+    # the few devices with fast clocks are saved first: Spark then knows how small their table is
+    # and broadcasts it, so a busy device's messages are not gathered in one task
+    spark, path = samples.sparkSession, new_folder(samples.sparkSession, "clock-offsets")
+    medians.select("_device", offset.alias("offset_s")).where("offset_s > 0").write.parquet(path)
+    rows = rows.join(spark.read.parquet(path), "_device", "left")
     rows = rows.withColumn("offset_s", F.coalesce("offset_s", F.lit(0).cast("long")))
     shifted = F.timestamp_micros(F.unix_micros("createdAt") - F.col("offset_s") * 1_000_000)
     return rows.withColumn("createdAt", shifted).select(*SAMPLE_COLUMNS, "offset_s")

@@ -114,3 +114,9 @@ def test_metered_days_add_up(spark):
 def test_messages_are_spread_before_copies_are_sought(spark):
     plan = distinct_messages(spark.createDataFrame([message(1, "A", "10:00")], SAMPLES_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate") < plan.rindex("Exchange")
+
+
+def test_clock_repair_keeps_a_busy_device_spread(spark):
+    rows = [message(k, "A", "10:00") for k in range(1, 50)]
+    plan = repaired_clocks(spark.createDataFrame(rows, SAMPLES_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_device" not in plan
