@@ -1,10 +1,14 @@
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from gridtally.llm.hashing import _powers
 from gridtally.llm.minhash import fingerprint, likeness
-from gridtally.llm.quality import quality_score, train_quality
+from gridtally.llm.quality import BUCKETS, QualityModel, quality_score, train_quality
 from gridtally.llm.secrets import FEATURES, redact_secrets, train_forest
 from gridtally.llm.url_filter import judge_urls, page_text
 from gridtally.llm.vector_search import top_products
@@ -176,3 +180,14 @@ def test_text_of_pages(spark):
     pages = ["<nav>menu</nav><ARTICLE id=1><h1>A</h1><script>x = '</p>';</script>b<!-- c -->\n</article>end", "<p>no article</p>", "", None, "plain < text"]
     got = [r[0] for r in spark.createDataFrame([(p,) for p in pages], "html string").select(page_text(F.col("html"))).collect()]
     assert [g and g.split() for g in got] == [["A", "b"], ["no", "article"], "", None, ["plain", "<", "text"]]
+
+
+def test_scoring_many_texts_needs_little_memory():
+    texts = pa.array(["plain words of a text, " * 100] * 4000)
+    model = QualityModel(np.zeros(BUCKETS + 1), 1.0, 0.0)
+    _powers.cache_clear()
+    tracemalloc.start()
+    model.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
