@@ -14,7 +14,7 @@ from gridtally.llm.ngram_join import one_per_group
 from gridtally.llm.packing import cut_documents, pack_pieces
 from gridtally.llm.quality import good_documents, train_quality
 from gridtally.llm.queries import vocabulary
-from gridtally.llm.repeats import remaining_text, remove_repeats
+from gridtally.llm.repeats import remove_repeats
 from gridtally.llm.secrets import redact_secrets
 from gridtally.llm.work import saved
 from gridtally.sources.tables import table_path
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 400 bytes and more that stand elsewhere too; documents that consist of them go."""
     cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") > 0, remaining_text(F.col("kept"))).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, F.col("remaining")).otherwise(F.col("text"))
     return _recounted(cut.withColumn("text", text), docs.columns)
 
 

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.work import with_fields
+from gridtally.llm.work import small_batches, with_fields
 
 #: Entries after which a worker's caches start anew.
 CACHED = 400_000
@@ -163,12 +163,6 @@ class Transducer:
         return "".join(read) + reader.decode(b"", True)
 
 
-def _batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, rows):
-            yield batch.slice(k, rows)
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", decoded: str | None = None) -> DataFrame:
     """Adds ``ids`` (array of int) to every row, the token ids of its text.
 
@@ -184,7 +178,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", decoded:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Transducer(content.value)
-        for batch in _batches(batches):
+        for batch in small_batches(batches):
             found = [coder.encode(t.as_py() or "") for t in batch["text to encode"]]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             columns = [batch[c] for c in others]

@@ -38,6 +38,17 @@ def test_removal_equals_brute_force(spark, crowded):
     assert all(sum(s.length for s in r.removed) == r.n_removed and r.shard in ("mine", None) for r in cut)
 
 
+def test_remaining_text_needs_no_second_python_step(spark):
+    # made-up texts; the repeated string starts and ends within a character of two bytes
+    texts = ["ä" + "é" * 300 + "b", "ö" + "é" * 300 + "c", "short", None]
+    cut = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {r.doc_id: r for r in cut.collect()}
+    assert all(r.remaining == bytes(r.kept).decode("utf-8", "ignore") for r in rows.values())
+    assert rows[0].n_removed >= 600 and rows[2].remaining == "short" and rows[3].remaining == ""
+    plan = cut.select("remaining")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2 and "EvalPython" not in plan
+
+
 def test_spans_do_not_grow_with_copies(spark):
     pick = random.Random(5)
     say = lambda n: " ".join("".join(pick.choices("abdeghilmnorst", k=6)) for _ in range(n))
