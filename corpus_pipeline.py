@@ -19,6 +19,9 @@ from gridtally.llm.secrets import redact_secrets
 from gridtally.llm.work import saved
 from gridtally.sources.tables import table_path
 
+#: Bytes of the shortest repeated passage that is cut: hardly any 50 words take less.
+PASSAGE = 250
+
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Brings n_chars in line with a changed text."""
@@ -37,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages of 400 bytes and more that stand elsewhere too; documents that consist of them go."""
-    cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    """Cuts passages of about 50 words and more that stand elsewhere too; documents that consist of them go."""
+    cut = remove_repeats(docs, PASSAGE).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") > 0, F.col("remaining")).otherwise(F.col("text"))
     return _recounted(cut.withColumn("text", text), docs.columns)
 
@@ -67,5 +70,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to the documents of a folder."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"), "zstd")
     return docs

@@ -107,7 +107,7 @@ def pack_pieces(
     """
     limits = np.array([tokens, documents or tokens, attention or tokens * tokens], float)
     weights = np.array(weights)
-    items = saved(pieces.drop("sequence_id", "offset"), "pieces")
+    items = saved(pieces.drop("sequence_id", "offset"), "pieces", "zstd")
     shards = 1 + items.count() // per_shard
     schema = with_fields(items.schema, "sequence_id long, offset long")
 

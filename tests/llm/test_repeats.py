@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import cut_repeats
 from gridtally.llm.repeats import remove_repeats, repeated_spans
 from gridtally.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.texts import SCHEMA, odd_docs, odd_rows, ordered
@@ -49,6 +50,31 @@ def test_remaining_text_needs_no_second_python_step(spark):
     assert plan.count("MapInArrow") == 2 and "EvalPython" not in plan
 
 
+def test_pipeline_cuts_passages_of_fifty_words(spark):
+    # made-up texts; the shared passage has 55 words and fewer than 400 bytes
+    pick = random.Random(8)
+    say = lambda n: " ".join("".join(pick.choices("abdeghilmnorst", k=5)) for _ in range(n))
+    passage = say(55)
+    own = [(say(40) + end, end + say(30)) for end in "xyz"]
+    rows = [(k, f"{a} {passage} {b}", 0) for k, (a, b) in enumerate(own)] + [(3, say(90), 0)]
+    cut = {r.doc_id: r for r in cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()}
+    assert len(passage) < 400 and cut[3].text == rows[3][1]
+    for k, (a, b) in enumerate(own):
+        assert cut[k].text == a + b and cut[k].n_chars == len(a + b)
+
+
+@pytest.mark.parametrize("length", [250, 40])
+def test_shorter_strings_equal_brute_force(spark, length):
+    pick = random.Random(9)
+    shared = ["".join(pick.choices("abcdefgh ", k=n)) for n in (30, 45, 260, 400)]
+    texts = ["".join(pick.choice([*shared, "".join(pick.choices("ijklmnop ", k=50))]) for _ in range(4)) for _ in range(12)]
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    covered = lambda t: {j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)}
+    want = {k: "".join(c for j, c in enumerate(t) if j not in covered(t)) for k, t in enumerate(texts)}
+    cut = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length).collect()
+    assert {r.doc_id: r.remaining for r in cut} == want
+
+
 def test_spans_do_not_grow_with_copies(spark):
     pick = random.Random(5)
     say = lambda n: " ".join("".join(pick.choices("abdeghilmnorst", k=6)) for _ in range(n))

@@ -53,6 +53,16 @@ def test_pieces_and_sequences(spark):
     assert pack_pieces(cut_documents(spark.createDataFrame([], SCHEMA), content)).count() == 0
 
 
+def test_stored_ids_take_less_disk_than_in_memory(spark):
+    # made-up ids of a vocabulary of 50,000
+    pick = np.random.default_rng(6)
+    rows = [(k, 1000, pick.integers(0, 50_000, 1000).astype("<u4").tobytes()) for k in range(100)]
+    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, length long, ids binary"))
+    size = sum(os.path.getsize(file.removeprefix("file://")) for file in packed.inputFiles())
+    assert 0 < size < 0.7 * 4 * 100_000
+    assert sorted((r.doc_id, bytes(r.ids)) for r in packed.collect()) == [(k, ids) for k, _, ids in rows]
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_limit_holds(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
